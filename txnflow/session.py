@@ -34,3 +34,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for a table written by one job run."""
     return f"{checkpoint_dir(spark).rstrip('/')}/txnflow-tables/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from there.
+
+    Used between stages whose output is read by several later branches, so each branch reads
+    the written rows instead of recomputing the stage; it also bounds recomputation after an
+    executor is lost.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
