@@ -4,6 +4,7 @@ expanding account folds."""
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -62,22 +63,36 @@ def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "fold int, precision double, f1 double")
 
 
-def run_grid(spark: SparkSession, folder: str, grids: dict | None = None, keep_models: bool = False):
+def run_grid(
+    spark: SparkSession, folder: str, grids: dict | None = None, keep_models: bool = False, parallelism: int = 4
+):
     """Cross-validate every parameter combination of every model. Returns the per-run fold
-    metrics and, when asked, the last fold's fitted run of each combination."""
+    metrics and, when asked, the last fold's fitted run of each combination.
+
+    Every (model, combination, fold) is an independent fit with its own preprocessing; up to
+    ``parallelism`` of them are submitted at once from driver threads, each a distributed job
+    (as MLlib's CrossValidator does with its ``parallelism``)."""
     data = FoldData(spark, folder)
     grids = grids if grids is not None else M.DEFAULT_GRIDS
-    metrics, fitted = [], {}
-    for model, grid in grids.items():
-        for idx, params in enumerate(M.param_combinations(grid)):
-            for f in range(K_SPLITS):
-                train, test = data.sets(f)
-                run = M.fit_run(train, NUMERIC, SHORT_NAMES, model, params)
-                m = M.confusion(M.score_rows(run, test, ["label"], THRESHOLD)).first()
-                metrics.append((model, idx, M.params_json(params), f, float(m["precision"]), float(m["f1"])))
-                if keep_models and f == K_SPLITS - 1:
-                    fitted[(model, M.params_json(params))] = run
-            log.info("grid %s %s done", model, params)
+    tasks = [
+        (model, idx, params, f)
+        for model, grid in grids.items()
+        for idx, params in enumerate(M.param_combinations(grid))
+        for f in range(K_SPLITS)
+    ]
+
+    def one(task):
+        model, idx, params, f = task
+        train, test = data.sets(f)
+        run = M.fit_run(train, NUMERIC, SHORT_NAMES, model, params)
+        m = M.confusion(M.score_rows(run, test, ["label"], THRESHOLD)).first()
+        row = (model, idx, M.params_json(params), f, float(m["precision"]), float(m["f1"]))
+        return row, (run if keep_models and f == K_SPLITS - 1 else None)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(one, tasks))
+    metrics = [row for row, _ in results]
+    fitted = {(row[0], row[2]): run for row, run in results if run is not None}
     schema = "model string, param_index int, params string, fold int, precision double, f1 double"
     return spark.createDataFrame(metrics, schema), fitted
 

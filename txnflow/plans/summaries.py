@@ -171,9 +171,11 @@ def account_daily_activity(spark: SparkSession, folder: str, out_path: str | Non
     The fact table is written partitioned by ``event_date`` and returned as read back.
     """
     path = out_path or work_path(spark, "account_daily_activity")
-    account_daily_activity_frame(txns(spark, folder)).write.mode("overwrite").partitionBy(
-        "event_date"
-    ).parquet(path)
+    # Range-partitioning on the date gives each task a run of whole dates, so each date
+    # directory gets few files instead of one per task.
+    facts = account_daily_activity_frame(txns(spark, folder))
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    facts.repartitionByRange(n, "event_date").write.mode("overwrite").partitionBy("event_date").parquet(path)
     back = spark.read.parquet(path)
     return back.select(
         "account_id", "event_date", "txns", "amount", "merchants", "frauds", "first_ts", "last_ts"
