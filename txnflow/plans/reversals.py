@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txnflow.operators import reversals as V
 from txnflow.plans.base import CURRENT_TXNS_CTE, merchants, txns
-from txnflow.session import work_path
+from txnflow.session import materialize, work_path
 
 _SIDES_SQL = f"""WITH {CURRENT_TXNS_CTE},
 cand AS (SELECT * FROM cur WHERE txn_type IS DISTINCT FROM 'REVERSAL'
@@ -107,7 +107,8 @@ def reconcile_reversals(spark: SparkSession, folder: str, out_folder: str | None
     The summary is computed from per-key aggregates of both sides, so the pair count
     (sum of m*r over keys) never needs the pairs themselves.
     """
-    cur = txns(spark, folder)
+    # Read by three table writes and the summary: resolve the latest versions once.
+    cur = materialize(txns(spark, folder))
     base = out_folder or work_path(spark, "reversals")
     V.reversed_pairs(cur).write.mode("overwrite").parquet(f"{base}/reversed_pairs")
     V.unmatched_reversals(cur).write.mode("overwrite").parquet(f"{base}/unmatched_reversals")
