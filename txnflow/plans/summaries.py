@@ -272,3 +272,39 @@ def merchant_risk_summary(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("frauds") / F.col("txns")).alias("fraud_rate"), "repeats",
         F.coalesce("reversed", F.lit(0)).cast("bigint").alias("reversed"),
     )
+
+
+CVV_MISMATCH_BY_CATEGORY_SQL = f"""WITH {CURRENT_TXNS_CTE}
+SELECT merchant_category, count(*)::BIGINT AS txns,
+       count(entered_cvv)::BIGINT AS cvv_entered,
+       count(*) FILTER (WHERE entered_cvv <> card_cvv)::BIGINT AS cvv_mismatch,
+       count(*) FILTER (WHERE entered_cvv <> card_cvv AND is_fraud)::BIGINT AS mismatch_frauds,
+       CASE WHEN count(*) FILTER (WHERE entered_cvv <> card_cvv) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE entered_cvv <> card_cvv AND is_fraud))::DOUBLE
+                 / count(*) FILTER (WHERE entered_cvv <> card_cvv) END AS mismatch_fraud_rate,
+       CASE WHEN count(*) FILTER (WHERE entered_cvv = card_cvv) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE entered_cvv = card_cvv AND is_fraud))::DOUBLE
+                 / count(*) FILTER (WHERE entered_cvv = card_cvv) END AS match_fraud_rate
+FROM cur GROUP BY merchant_category"""
+
+
+def cvv_mismatch_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Per merchant category: how often the entered security code differs from the one on file,
+    and the fraud rate of mismatched versus matching entries (a classic card-not-present
+    fraud signal)."""
+    cur = txns(spark, folder)
+    mismatch = F.col("entered_cvv") != F.col("card_cvv")
+    match = F.col("entered_cvv") == F.col("card_cvv")
+    per = cur.groupBy("merchant_category").agg(
+        F.count(F.lit(1)).alias("txns"),
+        F.count("entered_cvv").alias("cvv_entered"),
+        F.count_if(mismatch).alias("cvv_mismatch"),
+        F.count_if(mismatch & F.col("is_fraud")).alias("mismatch_frauds"),
+        F.count_if(match).alias("_match"),
+        F.count_if(match & F.col("is_fraud")).alias("_match_frauds"),
+    )
+    return per.select(
+        "merchant_category", "txns", "cvv_entered", "cvv_mismatch", "mismatch_frauds",
+        F.try_divide(F.col("mismatch_frauds").cast("double"), F.when(F.col("cvv_mismatch") > 0, F.col("cvv_mismatch").cast("double"))).alias("mismatch_fraud_rate"),
+        F.try_divide(F.col("_match_frauds").cast("double"), F.when(F.col("_match") > 0, F.col("_match").cast("double"))).alias("match_fraud_rate"),
+    )
