@@ -85,3 +85,33 @@ def test_resample_follows_fraud_counts(spark):
     counts = {r.account_id: r["count"] for r in draws.groupBy("account_id").count().collect()}
     assert 3 not in counts
     assert counts[1] / 20000 == pytest.approx(0.75, abs=0.02)
+
+
+def test_sessions_match_brute_force(spark):
+    import datetime as dt
+
+    from txnflow.operators.sessions import sessions
+
+    rng = np.random.default_rng(8)
+    base = dt.datetime(2025, 1, 1, 22, 0, 0)
+    rows, i = [], 0
+    for acct in range(4):
+        t = base
+        for _ in range(60):
+            t = t + dt.timedelta(minutes=int(rng.choice([0, 5, 29, 30, 31, 200, 1500])))
+            rows.append((i, acct, t, float(rng.integers(1, 9))))
+            i += 1
+    df = spark.createDataFrame(rows, "txn_id long, account_id long, txn_ts timestamp_ntz, amount double")
+    got = sorted((r.account_id, r.session_start, r.session_end, r.txns, float(r.amount)) for r in sessions(df).collect())
+    want = []
+    for acct in range(4):
+        evs = sorted((t, k, a) for k, ac, t, a in rows if ac == acct)
+        cur = None
+        for t, _, a in evs:
+            if cur is None or (t - cur[2]).total_seconds() >= 1800:
+                if cur:
+                    want.append(tuple(cur))
+                cur = [acct, t, t, 0, 0.0]
+            cur[2], cur[3], cur[4] = t, cur[3] + 1, cur[4] + a
+        want.append(tuple(cur))
+    assert got == sorted(want)

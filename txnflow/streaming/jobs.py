@@ -20,6 +20,7 @@ from txnflow.operators import repeats as R
 from txnflow.operators import reversals as V
 from txnflow.operators.curation import merge_latest
 from txnflow.operators.rolling import add_rolling_time
+from txnflow.operators.sessions import sessions
 from txnflow.sources import feeds as D
 from txnflow.streaming.tables import KeyedTable
 
@@ -179,19 +180,8 @@ def _incremental(
 
 
 def sessions_of(events: DataFrame, gap: str = "30min") -> DataFrame:
-    """Activity sessions per account: a new session at the first transaction and after every gap
-    of at least ``gap``."""
-    w = Window.partitionBy("account_id").orderBy("txn_ts", "txn_id")
-    gap_us = epoch_micros("txn_ts") - F.lag(epoch_micros("txn_ts")).over(w)
-    starts = F.coalesce(gap_us >= F.lit(duration_micros(gap)), F.lit(True)).cast("int")
-    x = events.withColumn("_new", starts).withColumn(
-        "_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    return x.groupBy("account_id", "_sid").agg(
-        F.min("txn_ts").alias("session_start"), F.max("txn_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("txns"),
-        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("amount"),
-    ).drop("_sid")
+    """Activity sessions per account (see :mod:`txnflow.operators.sessions`)."""
+    return sessions(events, "account_id", "txn_ts", "txn_id", gap)
 
 
 def start_sessions(stream: DataFrame, events: str, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
