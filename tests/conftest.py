@@ -46,7 +46,7 @@ def ts(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(text)
 
 
-# The hand-worked transactions: ties, a reversal, a null amount, an address check, a null type.
+# Transactions made up for the tests: ties, a reversal, a null amount, an address check, a null type.
 SMALL_ROWS = [
     (1, 1, ts("2024-01-01 00:00:00"), 10.0, "PURCHASE"),
     (2, 1, ts("2024-01-01 00:00:00"), 10.0, "PURCHASE"),

@@ -9,6 +9,7 @@ from txnflow.operators import models as M
 
 
 def test_least_squares_matches_numpy(spark):
+    # planted data made up for the test: a label that depends on a, b and their product
     rng = np.random.default_rng(11)
     n = 400
     a, b = rng.normal(50, 20, n), rng.normal(10, 3, n)

@@ -40,7 +40,7 @@ def test_row_and_time_frames(small):
 
 
 def test_row_frames_cross_day_buckets(spark):
-    # one account with rows days apart: every frame must reach into earlier day buckets
+    # made up for the test: one account with rows days apart, so every frame reaches into earlier day buckets
     rows = [(i, 1, f"2024-01-{1 + 2 * i:02d} 10:00:00", float(i + 1)) for i in range(6)]
     df = spark.createDataFrame(rows, "txn_id long, account_id long, t string, amount double").withColumn(
         "txn_ts", F.col("t").cast("timestamp_ntz")
@@ -65,6 +65,7 @@ def test_reversals_on_account_and_amount(small):
 
 
 def test_null_keys_match_each_other(spark):
+    # made up for the test: two purchases and two reversals on a key holding a null
     rows = [(1, None, 5.0, "PURCHASE"), (2, None, 5.0, "PURCHASE"), (3, None, 5.0, "REVERSAL"), (4, None, 5.0, "REVERSAL")]
     df = spark.createDataFrame(rows, "txn_id long, account_id long, amount double, txn_type string").withColumn(
         "txn_ts", F.lit(None).cast("timestamp_ntz")
