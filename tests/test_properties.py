@@ -115,3 +115,14 @@ def test_sessions_match_brute_force(spark):
             cur[2], cur[3], cur[4] = t, cur[3] + 1, cur[4] + a
         want.append(tuple(cur))
     assert got == sorted(want)
+
+
+def test_column_quantiles_both_paths_agree(spark):
+    from txnflow.operators.quantiles import column_quantiles
+
+    df = spark.range(2001).select((F.col("id") * 37 % 1001).cast("double").alias("x"), F.col("id").cast("double").alias("y"))
+    in_memory = column_quantiles(df, ["x", "y"], [0.25, 0.5, 0.9])
+    distributed = column_quantiles(df, ["x", "y"], [0.25, 0.5, 0.9], max_distinct=10)
+    for c in ("x", "y"):
+        assert in_memory[c] == pytest.approx(distributed[c])
+    assert in_memory["y"] == pytest.approx([500.0, 1000.0, 1800.0])

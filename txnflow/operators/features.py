@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnflow.operators.quantiles import bounded_quantiles
+from txnflow.operators.quantiles import column_quantiles
 
 
 # ---------------------------------------------------------------- one-hot levels
@@ -93,7 +93,7 @@ class MedianImputerModel:
 
 
 def fit_median_imputer(df: DataFrame, cols: Sequence[str]) -> MedianImputerModel:
-    q = bounded_quantiles(df, cols, [0.5])
+    q = column_quantiles(df, cols, [0.5])
     return MedianImputerModel({c: q[c][0] for c in cols})
 
 
@@ -111,7 +111,7 @@ class RobustScalerModel:
 
 
 def fit_robust_scaler(df: DataFrame, cols: Sequence[str]) -> RobustScalerModel:
-    q = bounded_quantiles(df, cols, [0.25, 0.5, 0.75])
+    q = column_quantiles(df, cols, [0.25, 0.5, 0.75])
     centers, ranges = {}, {}
     for c in cols:
         q25, q50, q75 = q[c]

@@ -97,16 +97,35 @@ def exact_quantiles_long(
     )
 
 
-def bounded_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list[float | None]]:
-    """Exact interpolated quantiles of a few columns with bounded distinct values, as scalars.
+# Largest estimated number of distinct values for which a column's exact quantiles are taken with
+# Spark's in-memory ``percentile`` aggregate (one buffer of distinct values per column).
+MAX_DISTINCT_IN_MEMORY = 1_000_000
 
-    Uses Spark's exact ``percentile`` aggregate in one pass; suitable for money and similar
-    columns whose number of distinct values is bounded by range and precision, not by rows.
+
+def column_quantiles(
+    df: DataFrame, cols: Sequence[str], probs: Sequence[float], max_distinct: int = MAX_DISTINCT_IN_MEMORY
+) -> dict[str, list[float | None]]:
+    """Exact interpolated quantiles of ``cols`` as scalars.
+
+    A first pass estimates each column's distinct values (HyperLogLog). Columns below
+    ``max_distinct`` use Spark's exact ``percentile`` in one pass, whose buffer is then bounded;
+    the others use the distributed form, which never holds a column in one task.
     """
-    aggs = [F.percentile(F.col(c).cast("double"), list(probs)).alias(c) for c in cols]
-    row = df.agg(*aggs).first()
+    est = df.agg(*[F.approx_count_distinct(c, 0.05).alias(c) for c in cols]).first()
+    small = [c for c in cols if (est[c] or 0) <= max_distinct]
+    large = [c for c in cols if c not in small]
     out: dict[str, list[float | None]] = {}
-    for c in cols:
-        vals = row[c]
-        out[c] = [None if v is None or (isinstance(v, float) and math.isnan(v)) else float(v) for v in vals] if vals is not None else [None] * len(probs)
+    if small:
+        row = df.agg(*[F.percentile(F.col(c).cast("double"), list(probs)).alias(c) for c in small]).first()
+        for c in small:
+            vals = row[c]
+            out[c] = [None if v is None or (isinstance(v, float) and math.isnan(v)) else float(v) for v in vals] if vals is not None else [None] * len(probs)
+    if large:
+        long = df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("g"), F.col(c).cast("double").alias("v")) for c in large
+        ])).alias("_kv")).select("_kv.g", "_kv.v")
+        res = {r["g"]: r for r in exact_quantiles_long(long, "g", "v", probs).collect()}
+        for c in large:
+            r = res.get(c)
+            out[c] = [r[f"q{i}"] for i in range(len(probs))] if r is not None else [None] * len(probs)
     return out
