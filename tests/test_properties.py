@@ -126,3 +126,18 @@ def test_column_quantiles_both_paths_agree(spark):
     for c in ("x", "y"):
         assert in_memory[c] == pytest.approx(distributed[c])
     assert in_memory["y"] == pytest.approx([500.0, 1000.0, 1800.0])
+
+
+def test_hot_key_split_changes_nothing(spark, sf001):
+    """Splitting every key into time buckets gives the same features as splitting none."""
+    from txnflow.operators.sessions import sessions
+
+    cur = txns(spark, sf001).select("txn_id", "account_id", "merchant_id", "txn_ts", "amount")
+    spec = ({"m": ["merchant_id"], "a": ["account_id"]}, ["amount"], [3], ["2D", "1h"])
+    split = W.rolling_stage(cur, *spec, hot_rows=0)[0]
+    whole = W.rolling_stage(cur, *spec)[0]
+    assert split.exceptAll(whole.select(*split.columns)).count() == 0
+    r0 = R.with_gap_and_same_amount(cur, hot_rows=0).select("txn_id", "gap_us", "same_amount", "previous_txn_id")
+    r1 = R.with_gap_and_same_amount(cur).select("txn_id", "gap_us", "same_amount", "previous_txn_id")
+    assert r0.exceptAll(r1).count() == 0
+    assert sessions(cur, hot_rows=0).exceptAll(sessions(cur)).count() == 0

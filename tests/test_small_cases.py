@@ -19,8 +19,9 @@ def by_id(df, cols):
     return {r["txn_id"]: tuple(r[c] for c in cols) for r in df.collect()}
 
 
-def test_gap_same_amount_and_ties(small):
-    x = R.with_gap_and_same_amount(small, keys=["account_id"])
+@pytest.mark.parametrize("hot_rows", [0, 1_000_000])
+def test_gap_same_amount_and_ties(small, hot_rows):
+    x = R.with_gap_and_same_amount(small, keys=["account_id"], hot_rows=hot_rows)
     got = by_id(x, ["gap_s", "same_amount"])
     assert [got[i][0] for i in range(1, 9)] == [None, 0, 60, 172740, 43200, None, 86400, 432000]
     assert [got[i][1] for i in range(1, 9)] == [False, True, True, False, False, False, False, False]
@@ -28,8 +29,9 @@ def test_gap_same_amount_and_ties(small):
     assert [t[i] for i in range(1, 9)] == [(0, 2), (1, 2)] + [(0, 1)] * 6
 
 
-def test_row_and_time_frames(small):
-    out, _ = W.rolling_stage(small, {"": ["account_id"]}, ["amount"], [3], ["2D"])
+@pytest.mark.parametrize("hot_rows", [0, 1_000_000])
+def test_row_and_time_frames(small, hot_rows):
+    out, _ = W.rolling_stage(small, {"": ["account_id"]}, ["amount"], [3], ["2D"], hot_rows=hot_rows)
     got = by_id(out, ["amount_r3_prior_sum", "amount_r3_count", "amount_t2d_sum", "amount_t2d_count",
                       "amount_t2d_prior_sum"])
     assert [got[i][0] for i in range(1, 9)] == [0, 10, 20, 20, None, 0, 0, 25]
@@ -45,7 +47,7 @@ def test_row_frames_cross_day_buckets(spark):
     df = spark.createDataFrame(rows, "txn_id long, account_id long, t string, amount double").withColumn(
         "txn_ts", F.col("t").cast("timestamp_ntz")
     )
-    out = W.rows_block(df, ["account_id"], [("amount", 3, "a")])
+    out = W.rows_block(df, ["account_id"], [("amount", 3, "a")], hot_rows=0)
     got = by_id(out, ["a_prior_sum", "a_count"])
     assert [got[i] for i in range(6)] == [(0, 1), (1, 2), (3, 3), (5, 3), (7, 3), (9, 3)]
 

@@ -14,17 +14,20 @@ from pyspark.sql import functions as F
 
 from txnflow.functions.timecols import MICROS_PER_DAY, duration_micros, epoch_micros
 from txnflow.operators.sequence import with_previous
+from txnflow.operators.skew import HOT_KEY_ROWS, bucket_if_hot, with_hot_flag
 
 
 def with_session_start(
-    df: DataFrame, key: str = "account_id", ts: str = "txn_ts", order_id: str = "txn_id", gap: str = "30min"
+    df: DataFrame, key: str = "account_id", ts: str = "txn_ts", order_id: str = "txn_id", gap: str = "30min",
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """Add ``session_start``: the time of the first event of the row's session."""
-    prev = with_previous(df, [key], ts, order_id, [], prefix="_sp_")
+    """Add ``session_start``: the time of the first event of the row's session. Only keys with
+    at least ``hot_rows`` rows are cut into day buckets."""
+    prev = with_hot_flag(with_previous(df, [key], ts, order_id, [], prefix="_sp_", hot_rows=hot_rows), [key], hot_rows, "_shot")
     gap_us = epoch_micros(ts) - epoch_micros(f"_sp_{ts}")
     opens = F.coalesce(gap_us >= F.lit(duration_micros(gap)), F.lit(True))
     x = prev.withColumn("_open_ts", F.when(opens, F.col(ts))).withColumn(
-        "_db", F.floor(epoch_micros(ts) / F.lit(MICROS_PER_DAY))
+        "_db", bucket_if_hot(F.col("_shot"), F.floor(epoch_micros(ts) / F.lit(MICROS_PER_DAY)))
     )
     w = Window.partitionBy(key, "_db").orderBy(F.col(ts), F.col(order_id)).rowsBetween(Window.unboundedPreceding, 0)
     x = x.withColumn("_in_bucket", F.max("_open_ts").over(w))
@@ -38,14 +41,14 @@ def with_session_start(
     out = x.join(carried, [x[key].eqNullSafe(carried[key]), x["_db"] == carried["_db"]], "left").select(
         x["*"], carried["_carry"]
     )
-    drop = [c for c in out.columns if c.startswith("_sp_")] + ["_open_ts", "_db", "_in_bucket", "_carry"]
+    drop = [c for c in out.columns if c.startswith("_sp_")] + ["_open_ts", "_db", "_in_bucket", "_carry", "_shot"]
     return out.withColumn("session_start", F.coalesce("_in_bucket", "_carry")).drop(*drop)
 
 
 def sessions(df: DataFrame, key: str = "account_id", ts: str = "txn_ts", order_id: str = "txn_id",
-             gap: str = "30min", amount: str = "amount") -> DataFrame:
+             gap: str = "30min", amount: str = "amount", hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """One row per session: key, session_start, session_end, txns and the exact amount sum."""
-    started = with_session_start(df, key, ts, order_id, gap)
+    started = with_session_start(df, key, ts, order_id, gap, hot_rows)
     return started.groupBy(key, "session_start").agg(
         F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("txns"),
         F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(28,2)").alias("amount"),

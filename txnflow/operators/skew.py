@@ -1,0 +1,37 @@
+"""Finding hot keys, so that only they are split into time buckets.
+
+A key holding at least ``min_rows`` rows is hot. The hot keys come from a map-side-combined
+count per key; there are at most ``rows / min_rows`` of them, so broadcasting their list is
+bounded by a number fixed in advance, not by the data's key count.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Rows from which a key is split into time buckets.
+HOT_KEY_ROWS = 1_000_000
+
+
+def with_hot_flag(df: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS, name: str = "_hot") -> DataFrame:
+    """Add boolean ``name``: whether the row's key holds at least ``min_rows`` rows.
+    ``min_rows <= 1`` marks every key hot (every key is split)."""
+    keys = list(keys)
+    if min_rows <= 1:
+        return df.withColumn(name, F.lit(True))
+    hot = (
+        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
+        .select(*[F.col(k).alias(f"_hk_{k}") for k in keys], F.lit(True).alias(name))
+    )
+    cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(hot[f"_hk_{k}"]) for k in keys])
+    out = df.join(F.broadcast(hot), cond, "left").drop(*[f"_hk_{k}" for k in keys])
+    return out.withColumn(name, F.coalesce(F.col(name), F.lit(False)))
+
+
+def bucket_if_hot(hot: Column, bucket: Column) -> Column:
+    """The time bucket for rows of hot keys, one bucket (0) for all other keys."""
+    return F.when(hot, bucket).otherwise(F.lit(0).cast("long"))
