@@ -52,3 +52,16 @@ def test_sessions_and_spend(spark, scratch):
     replay(spark, scratch, lambda s: J.start_sessions(s, f"{scratch}/ev", f"{scratch}/s", f"{scratch}/ck"))
     sessions = sorted((r.account_id, r.session_start, r.txns) for r in J.read_sessions(spark, f"{scratch}/s").collect())
     assert sessions == [(1, t(10), 3), (2, t(11), 1), (2, t(13), 1)]
+
+
+def test_hourly_totals_and_finished_windows(spark, scratch):
+    def start(s):
+        J.start_finished_hourly(s, f"{scratch}/fin", f"{scratch}/ck2").awaitTermination()
+        return J.start_merchant_hourly(s, f"{scratch}/h", f"{scratch}/ck")
+
+    replay(spark, scratch, start)
+    got = {(r.window_start, r.txns, r.frauds) for r in J.read_merchant_hourly(spark, f"{scratch}/h").collect()}
+    # txn 3 counts by its first arrival (not fraud); txn 4 arrives within a day of its window
+    assert got == {(t(10), 3, 0), (t(11), 1, 0), (t(13), 1, 0)}
+    # no window is finished: the latest window end never got a day and an hour behind
+    assert spark.read.parquet(f"{scratch}/fin").count() == 0

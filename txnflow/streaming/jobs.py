@@ -99,17 +99,7 @@ def _on_time(lateness: str) -> Column:
     return epoch_micros("ingest_ts") <= epoch_micros("window_end") + F.lit(limit)
 
 
-def start_merchant_hourly(
-    stream: DataFrame, table: str, checkpoint: str, lateness: str = "1D", available_now: bool = True
-) -> StreamingQuery:
-    """Hourly (txn_ts) totals per merchant of transactions, money and frauds.
-
-    A row counts only if it arrives by its window's end plus ``lateness``; a txn_id counts once,
-    by its first arrival. The watermark trails the latest window end by ``lateness`` plus one
-    window, which is exactly when no row that could still count can arrive (the stream arrives
-    in ingest order and an event never arrives before it happens), so the state of finished
-    windows and delivered ids is dropped.
-    """
+def _hourly_totals(stream: DataFrame, lateness: str) -> DataFrame:
     delay = f"{duration_micros(lateness) // MICROS_PER_SECOND + 3600} seconds"
     # Watermarks need a zone-aware timestamp: the window end read as UTC, so no DST shift applies.
     x = (
@@ -118,18 +108,41 @@ def start_merchant_hourly(
         .withWatermark("_wm", delay)
         .dropDuplicates(["txn_id", "_wm"])
     )
-    agg = x.where(_on_time(lateness)).groupBy("merchant_id", "window_start", "window_end", "_wm").agg(
+    return x.where(_on_time(lateness)).groupBy("merchant_id", "window_start", "window_end", "_wm").agg(
         F.count(F.lit(1)).alias("txns"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("amount"),
         F.count_if("is_fraud").alias("frauds"),
     )
 
+
+def start_merchant_hourly(
+    stream: DataFrame, table: str, checkpoint: str, lateness: str = "1D", available_now: bool = True
+) -> StreamingQuery:
+    """Hourly (txn_ts) totals per merchant of transactions, money and frauds, kept current.
+
+    A row counts only if it arrives by its window's end plus ``lateness``; a txn_id counts once,
+    by its first arrival. The watermark trails the latest window end by ``lateness`` plus one
+    window, which is exactly when no row that could still count can arrive (the stream arrives
+    in ingest order and an event never arrives before it happens), so the state of finished
+    windows and delivered ids is dropped. Updated windows are upserted every micro-batch.
+    """
+    agg = _hourly_totals(stream, lateness)
+
     def batch(df: DataFrame, batch_id: int) -> None:
         KeyedTable(df.sparkSession, table, ["merchant_id", "window_start"]).upsert(df.drop("_wm"), batch_id)
 
     return _run(agg.writeStream.outputMode("update").foreachBatch(batch), checkpoint, available_now)
 
 
+def start_finished_hourly(
+    stream: DataFrame, path: str, checkpoint: str, lateness: str = "1D", available_now: bool = True
+) -> StreamingQuery:
+    """The same totals, each window appended once when the watermark has passed it, to a parquet
+    table whose file sink commits each micro-batch exactly once."""
+    agg = _hourly_totals(stream, lateness).drop("_wm")
+    return _run(agg.writeStream.format("parquet").option("path", path).outputMode("append"), checkpoint, available_now)
+
+
 def start_dropped_late(
     stream: DataFrame, path: str, checkpoint: str, lateness: str = "1D", available_now: bool = True
 ) -> StreamingQuery:
