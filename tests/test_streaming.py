@@ -65,3 +65,21 @@ def test_hourly_totals_and_finished_windows(spark, scratch):
     assert got == {(t(10), 3, 0), (t(11), 1, 0), (t(13), 1, 0)}
     # no window is finished: the latest window end never got a day and an hour behind
     assert spark.read.parquet(f"{scratch}/fin").count() == 0
+
+
+def test_late_event_merges_sessions(spark, scratch):
+    schema = spark.createDataFrame([], SCHEMA).schema
+    landing = f"{scratch}/landing"
+    # made up for the test: two sessions 40 minutes apart, then a late event between them
+    waves = [
+        [(1, 1, 9, t(10), t(10, 0, 1), Decimal("1"), "PURCHASE", False),
+         (2, 1, 9, t(10, 40), t(10, 40, 1), Decimal("2"), "PURCHASE", False),
+         (3, 1, 9, t(15), t(15, 0, 1), Decimal("4"), "PURCHASE", False)],
+        [(4, 1, 9, t(10, 20), t(16), Decimal("8"), "PURCHASE", False)],
+    ]
+    for i, wave in enumerate(waves):
+        spark.createDataFrame(wave, SCHEMA).coalesce(1).write.parquet(f"{landing}/w{i}")
+        J.start_sessions(transaction_stream(spark, f"{landing}/*/*.parquet", schema, 1),
+                         f"{scratch}/ev", f"{scratch}/s", f"{scratch}/ck").awaitTermination()
+    got = sorted((r.session_start, r.session_end, r.txns, float(r.amount)) for r in J.read_sessions(spark, f"{scratch}/s").collect())
+    assert got == [(t(10), t(10, 40), 3, 11.0), (t(15), t(15), 1, 4.0)]

@@ -197,15 +197,45 @@ def sessions_of(events: DataFrame, gap: str = "30min") -> DataFrame:
     return sessions(events, "account_id", "txn_ts", "txn_id", gap)
 
 
-def start_sessions(stream: DataFrame, events: str, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Sessions of the accounts a micro-batch touches are recomputed and replace their old ones."""
+def start_sessions(
+    stream: DataFrame, events: str, table: str, checkpoint: str, gap: str = "30min", available_now: bool = True
+) -> StreamingQuery:
+    """Sessions near the events a micro-batch brings are recomputed and replace the old ones.
+
+    Only sessions within ``gap`` of a touched account's new events can change: the batch takes
+    the account's time span of new events, widens it to the stored sessions that reach within
+    ``gap`` of it, re-sessionises the curated events inside, and replaces just those sessions.
+    The event before the span is more than ``gap`` earlier, so the first event inside starts a
+    session, as it does over the whole history.
+    """
+    gap_us = duration_micros(gap)
 
     def on_batch(df, before, ev, batch_id):
-        touched = df.select("account_id").distinct()
-        fresh = sessions_of(ev.join(touched, "account_id", "left_semi"))
-        KeyedTable(df.sparkSession, table, ["account_id", "session_start"]).replace_keys(
-            fresh, touched, ["account_id"], batch_id
-        )
+        spark = df.sparkSession
+        table_ = KeyedTable(spark, table, ["account_id", "session_start"])
+        span = df.groupBy("account_id").agg(F.min("txn_ts").alias("_lo"), F.max("txn_ts").alias("_hi"))
+        old = table_.read(before_batch=batch_id)
+        if old is not None:
+            near = old.join(span, "account_id").where(
+                (epoch_micros("session_end") >= epoch_micros("_lo") - F.lit(gap_us))
+                & (epoch_micros("session_start") <= epoch_micros("_hi") + F.lit(gap_us))
+            )
+            scope = near.select("account_id", "session_start")
+            widened = near.groupBy("account_id").agg(
+                F.min("session_start").alias("_slo"), F.max("session_end").alias("_shi")
+            )
+            span = span.join(widened, "account_id", "left").select(
+                "account_id",
+                F.least("_lo", F.coalesce("_slo", "_lo")).alias("_lo"),
+                F.greatest("_hi", F.coalesce("_shi", "_hi")).alias("_hi"),
+            )
+        else:
+            scope = spark.createDataFrame([], "account_id long, session_start timestamp_ntz")
+        inside = ev.join(span, "account_id").where(
+            (F.col("txn_ts") >= F.col("_lo")) & (F.col("txn_ts") <= F.col("_hi"))
+        ).drop("_lo", "_hi")
+        fresh = sessions_of(inside, gap)
+        table_.replace_keys(fresh, scope, ["account_id", "session_start"], batch_id)
 
     return _incremental(stream, events, checkpoint, available_now, on_batch)
 
