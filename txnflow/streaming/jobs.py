@@ -248,17 +248,34 @@ def read_sessions(spark: SparkSession, table: str) -> DataFrame:
 def start_repeat_alerts(
     stream: DataFrame, events: str, table: str, checkpoint: str, threshold_s: float = 60, available_now: bool = True
 ) -> StreamingQuery:
-    """Repeat alerts of the (account, merchant) pairs a micro-batch touches are recomputed; an
-    alert that a late row invalidates is withdrawn."""
+    """Repeat alerts near the events a micro-batch brings are recomputed; an alert that a late
+    row invalidates is withdrawn.
+
+    An alert needs the immediately previous row of the pair to be less than ``threshold_s``
+    earlier, so new rows spanning [lo, hi] can only change the alerts of rows in
+    [lo, hi + threshold], and those depend only on rows from lo - threshold on. Each batch
+    re-reads just that slice of each touched (account, merchant) pair.
+    """
     pair = ["account_id", "merchant_id"]
+    t_us = int(round(threshold_s * MICROS_PER_SECOND))
 
     def on_batch(df, before, ev, batch_id):
-        touched = df.select(*pair).distinct()
-        x = R.with_gap_and_same_amount(ev.join(touched, pair, "left_semi"))
-        alerts = x.where(R.repeat_condition(threshold_s)).select(
+        span = df.groupBy(*pair).agg(
+            (epoch_micros(F.min("txn_ts")) - F.lit(t_us)).alias("_from"),
+            (epoch_micros(F.max("txn_ts")) + F.lit(t_us)).alias("_to"),
+        )
+        near = ev.join(span, pair).where(
+            (epoch_micros("txn_ts") >= F.col("_from")) & (epoch_micros("txn_ts") <= F.col("_to"))
+        )
+        lo_edge = F.col("_from") + F.lit(t_us)
+        x = R.with_gap_and_same_amount(near)
+        judged = x.where(epoch_micros("txn_ts") >= lo_edge)
+        alerts = judged.where(R.repeat_condition(threshold_s)).select(
             "txn_id", "previous_txn_id", "account_id", "merchant_id", "amount", "gap_s"
         )
-        KeyedTable(df.sparkSession, table, ["txn_id"]).replace_keys(alerts, touched, pair, batch_id)
+        KeyedTable(df.sparkSession, table, ["txn_id"]).replace_keys(
+            alerts, judged.select("txn_id"), ["txn_id"], batch_id
+        )
 
     return _incremental(stream, events, checkpoint, available_now, on_batch)
 
