@@ -17,14 +17,22 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS = 1_000_000
 
 
-def with_hot_flag(df: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS, name: str = "_hot") -> DataFrame:
+def with_hot_flag(
+    df: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS, name: str = "_hot",
+    source: DataFrame | None = None,
+) -> DataFrame:
     """Add boolean ``name``: whether the row's key holds at least ``min_rows`` rows.
-    ``min_rows <= 1`` marks every key hot (every key is split)."""
+    ``min_rows <= 1`` marks every key hot (every key is split).
+
+    ``source`` is the table to count on, by default ``df``. Passing the stored table that ``df``
+    derives from (say, before resolving re-deliveries) keeps the count a pruned scan with
+    map-side combining instead of a second run of ``df``'s plan; counting more rows can only
+    mark more keys hot, which changes no result."""
     keys = list(keys)
     if min_rows <= 1:
         return df.withColumn(name, F.lit(True))
     hot = (
-        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
+        (df if source is None else source).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
         .select(*[F.col(k).alias(f"_hk_{k}") for k in keys], F.lit(True).alias(name))
     )
     cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(hot[f"_hk_{k}"]) for k in keys])
