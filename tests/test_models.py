@@ -54,3 +54,15 @@ def test_all_null_column_is_dropped(spark):
     model = X.fit_median_imputer(df, ["a", "b"])
     assert model.transform(df).columns == ["a"] and model.medians["a"] == 1.5
     assert df.select(F.lit(1)).count() == 2
+
+
+def test_logistic_probability_score(spark):
+    # made up for the test: the label follows x
+    rows = [(i, float(i % 20), int(i % 20 >= 10)) for i in range(200)]
+    df = spark.createDataFrame(rows, "txn_id long, x double, label int")
+    run = M.fit_run(df, ["x"], ["x"], "logistic", {"reg_param": 0.01})
+    by_prob = M.score_rows(run, df, ["txn_id", "label"], 0.5, score="probability")
+    assert by_prob.where("score < 0 OR score > 1").count() == 0
+    assert by_prob.where("predicted = label").count() >= 180
+    by_label = M.score_rows(run, df, ["txn_id"], 0.5)
+    assert {r.score for r in by_label.collect()} <= {0.0, 1.0}

@@ -145,3 +145,15 @@ def test_precision_f1_and_best(spark):
         assert (m.precision, m.f1) == pytest.approx((p, f))
     runs = [{"i": 0, "p": 0.6, "f": 0.2}, {"i": 1, "p": 0.6, "f": 0.5}, {"i": 2, "p": 0.1, "f": 0.1}]
     assert best_by(runs, "p")["i"] == 0 and best_by(runs, "f")["i"] == 1
+
+
+def test_one_hot_strict_mode_fails_on_unseen(spark):
+    from pyspark.errors import PySparkException
+
+    fit = spark.createDataFrame([(1, "a")], "id long, c string")
+    apply = spark.createDataFrame([(1, "a"), (2, "z")], "id long, c string")
+    model = X.fit_one_hot(fit, ["c"])
+    assert model.positions(apply.where("id = 1"), "id", ["c"], "error").first().level_index == 0
+    with pytest.raises(Exception) as err:
+        model.positions(apply, "id", ["c"], "error").collect()
+    assert "unseen level in c: z" in str(err.value) or isinstance(err.value, PySparkException)

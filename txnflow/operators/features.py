@@ -36,9 +36,14 @@ class OneHotModel:
 
     levels: DataFrame
 
-    def positions(self, df: DataFrame, id_col: str, cols: Sequence[str]) -> DataFrame:
+    def positions(
+        self, df: DataFrame, id_col: str, cols: Sequence[str], handle_unknown: str = "ignore"
+    ) -> DataFrame:
         """One row per (id, column): the row's level, its index (null when unseen) and the
-        column's number of fitted levels; the indicator vector is 1 at the index, else 0."""
+        column's number of fitted levels; the indicator vector is 1 at the index, else 0.
+        ``handle_unknown='error'`` makes the job fail on a value never seen when fitting."""
+        if handle_unknown not in ("ignore", "error"):
+            raise ValueError("handle_unknown must be 'ignore' or 'error'")
         long = _unpivot_text(df, id_col, cols)
         lv = self.levels.select(
             F.col("column_name").alias("_c"), F.col("level").alias("_l"), "level_index"
@@ -46,8 +51,13 @@ class OneHotModel:
         counts = self.levels.select(F.col("column_name").alias("_cn"), "n_levels").distinct()
         cond = (long["column_name"] == lv["_c"]) & long["level"].eqNullSafe(lv["_l"])
         out = long.join(lv, cond, "left").join(counts, long["column_name"] == counts["_cn"], "left")
+        index = F.col("level_index").cast("int")
+        if handle_unknown == "error":
+            unseen = F.concat(F.lit("unseen level in "), F.col("column_name"), F.lit(": "),
+                              F.coalesce(F.col("level"), F.lit("null")))
+            index = F.when(index.isNull(), F.raise_error(unseen).cast("int")).otherwise(index)
         return out.select(
-            id_col, "column_name", "level", F.col("level_index").cast("int"),
+            id_col, "column_name", "level", index.alias("level_index"),
             F.coalesce(F.col("n_levels"), F.lit(0)).cast("int").alias("n_levels"),
         )
 

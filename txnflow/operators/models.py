@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,13 +89,25 @@ def fit_run(
     return FittedRun(prep, fitted, terms)
 
 
-def score_rows(run: FittedRun, rows: DataFrame, keep: Sequence[str], threshold: float) -> DataFrame:
-    """Scores and 0/1 predictions for ``rows``, keeping ``keep`` columns."""
+def score_rows(
+    run: FittedRun, rows: DataFrame, keep: Sequence[str], threshold: float, score: str = "prediction"
+) -> DataFrame:
+    """Scores and 0/1 predictions for ``rows``, keeping ``keep`` columns.
+
+    ``score='prediction'`` uses the model's predicted value (a classifier's label);
+    ``score='probability'`` uses a classifier's class-1 probability, which gives the threshold a
+    meaning for classifiers."""
     feats = VectorAssembler(inputCols=run.terms, outputCol="features").transform(
         run.preprocess.transform(rows, keep=list(keep))
     )
     scored = run.model.transform(feats)
-    return scored.select(*keep, F.col("score").cast("double"), threshold_labels(F.col("score"), threshold).alias("predicted"))
+    if score == "probability":
+        value = vector_to_array(F.col("probability"))[1]
+    elif score == "prediction":
+        value = F.col("score")
+    else:
+        raise ValueError("score must be 'prediction' or 'probability'")
+    return scored.select(*keep, value.cast("double").alias("score"), threshold_labels(value, threshold).alias("predicted"))
 
 
 def confusion(scored: DataFrame, predicted: str = "predicted", actual: str = "label") -> DataFrame:
