@@ -66,3 +66,12 @@ def test_logistic_probability_score(spark):
     assert by_prob.where("predicted = label").count() >= 180
     by_label = M.score_rows(run, df, ["txn_id"], 0.5)
     assert {r.score for r in by_label.collect()} <= {0.0, 1.0}
+
+
+def test_grid_parameters_reach_preprocessing(spark):
+    # made up for the test
+    df = spark.createDataFrame([(float(i), float(i % 7), i % 2) for i in range(60)], "a double, b double, label int")
+    lin = M.fit_run(df, ["a", "b"], ["a", "b"], "least_squares", {"degree": 1, "scale": False})
+    assert lin.terms == ["t_a", "t_b"] and lin.preprocess.scaler is None
+    quad = M.fit_run(df, ["a", "b"], ["a", "b"], "least_squares", {"degree": 2})
+    assert len(quad.terms) == 5 and quad.preprocess.scaler is not None

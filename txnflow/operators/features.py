@@ -148,31 +148,48 @@ def quadratic_terms(
     return terms
 
 
+def linear_terms(cols: Sequence[str], names: Sequence[str] | None = None, prefix: str = "t_") -> dict[str, Column]:
+    """Degree-1 expansion with a constant: ``1`` and each column."""
+    names = list(names or cols)
+    return {f"{prefix}1": F.lit(1.0), **{f"{prefix}{n}": F.col(c).cast("double") for c, n in zip(cols, names)}}
+
+
 @dataclass(frozen=True)
 class NumericPreprocessModel:
-    """Impute -> scale -> degree-2 terms, fitted on training rows."""
+    """Impute -> scale (optional) -> polynomial terms of degree 1 or 2, fitted on training rows."""
 
     cols: tuple[str, ...]
     names: tuple[str, ...]
     imputer: MedianImputerModel
-    scaler: RobustScalerModel
+    scaler: RobustScalerModel | None
+    degree: int = 2
+
+    def _terms(self, cols, names):
+        return quadratic_terms(cols, names) if self.degree == 2 else linear_terms(cols, names)
 
     def transform(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        scaled = self.scaler.transform(self.imputer.transform(df))
+        filled = self.imputer.transform(df)
+        scaled = self.scaler.transform(filled) if self.scaler is not None else filled
         kept = [c for c in self.cols if c in scaled.columns]
         names = [n for c, n in zip(self.cols, self.names) if c in kept]
-        terms = quadratic_terms(kept, names)
+        terms = self._terms(kept, names)
         return scaled.select(*keep, *[e.alias(n) for n, e in terms.items()])
 
     def term_names(self) -> list[str]:
         kept = [n for c, n in zip(self.cols, self.names) if self.imputer.medians.get(c) is not None]
-        return list(quadratic_terms(kept, kept).keys())
+        return list(self._terms(kept, kept).keys())
+
+
+# Grid parameters that address the preprocessing rather than the estimator.
+PREPROCESS_PARAMS = ("degree", "scale")
 
 
 def fit_numeric_preprocess(
-    train: DataFrame, cols: Sequence[str], names: Sequence[str] | None = None
+    train: DataFrame, cols: Sequence[str], names: Sequence[str] | None = None, degree: int = 2, scale: bool = True
 ) -> NumericPreprocessModel:
+    if degree not in (1, 2):
+        raise ValueError("degree must be 1 or 2")
     imputer = fit_median_imputer(train, cols)
     kept = [c for c in cols if imputer.medians[c] is not None]
-    scaler = fit_robust_scaler(imputer.transform(train.select(*cols)), kept)
-    return NumericPreprocessModel(tuple(cols), tuple(names or cols), imputer, scaler)
+    scaler = fit_robust_scaler(imputer.transform(train.select(*cols)), kept) if scale else None
+    return NumericPreprocessModel(tuple(cols), tuple(names or cols), imputer, scaler, degree)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.functions.scalars import ratio_or_zero, threshold_labels
-from txnflow.operators.features import fit_numeric_preprocess
+from txnflow.operators.features import PREPROCESS_PARAMS, fit_numeric_preprocess
 
 
 def least_squares(params: dict) -> LinearRegression:
@@ -73,8 +73,10 @@ class FittedRun:
 def fit_run(
     train: DataFrame, features: Sequence[str], names: Sequence[str], model: str, params: dict, label: str = "label"
 ) -> FittedRun:
-    """Fit preprocessing and the estimator on training rows."""
-    prep = fit_numeric_preprocess(train, features, names)
+    """Fit preprocessing and the estimator on training rows. ``degree`` and ``scale`` in
+    ``params`` set the preprocessing; the other parameters go to the estimator."""
+    prep_params = {k: params[k] for k in PREPROCESS_PARAMS if k in params}
+    prep = fit_numeric_preprocess(train, features, names, **prep_params)
     terms = prep.term_names()
     if params.get("fit_intercept", True):
         terms = [t for t in terms if t != "t_1"]  # the intercept plays the constant's role
