@@ -12,7 +12,7 @@ def plan_of(df) -> str:
 
 
 JOBS = {
-    "repeat_sweep": (repeats.repeat_sweep, 14),
+    "repeat_sweep": (repeats.repeat_sweep, 6),
     "merchant_risk_summary": (summaries.merchant_risk_summary, 16),
     "match_reversals": (reversals.match_reversals, 6),
     "rolling_grid": (rolling.rolling_grid, 45),
@@ -32,6 +32,8 @@ def test_plan_shape(spark, sf001, name):
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")  # print scan schemas in full
     plan = plan_of(repeats.repeat_sweep(spark, sf001))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas and all("merchant_name" not in s and "card_cvv" not in s for s in schemas)
+    assert all("amount" in s and "ingest_ts" in s for s in schemas)

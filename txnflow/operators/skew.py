@@ -17,6 +17,33 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS = 1_000_000
 
 
+def hot_key_rows(
+    df: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS, source: DataFrame | None = None
+) -> list | None:
+    """The hot keys as a list of rows (at most rows / ``min_rows`` of them), or None when
+    ``min_rows <= 1`` (every key hot). An empty list lets callers plan without any split."""
+    if min_rows <= 1:
+        return None
+    keys = list(keys)
+    counts = (df if source is None else source).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") >= min_rows).select(*keys).collect()
+
+
+def flag_hot(df: DataFrame, keys: Sequence[str], found: list | None, name: str = "_hot") -> DataFrame:
+    """Add boolean ``name`` from :func:`hot_key_rows`: constant true for None (every key is
+    split), constant false for no hot key, else a broadcast join with the (bounded) hot list."""
+    keys = list(keys)
+    if found is None:
+        return df.withColumn(name, F.lit(True))
+    if not found:
+        return df.withColumn(name, F.lit(False))
+    schema = ", ".join(f"_hk_{k} {df.schema[k].dataType.simpleString()}" for k in keys)
+    hot = df.sparkSession.createDataFrame([tuple(r) for r in found], schema).withColumn(name, F.lit(True))
+    cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(hot[f"_hk_{k}"]) for k in keys])
+    out = df.join(F.broadcast(hot), cond, "left").drop(*[f"_hk_{k}" for k in keys])
+    return out.withColumn(name, F.coalesce(F.col(name), F.lit(False)))
+
+
 def with_hot_flag(
     df: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS, name: str = "_hot",
     source: DataFrame | None = None,
@@ -28,16 +55,7 @@ def with_hot_flag(
     derives from (say, before resolving re-deliveries) keeps the count a pruned scan with
     map-side combining instead of a second run of ``df``'s plan; counting more rows can only
     mark more keys hot, which changes no result."""
-    keys = list(keys)
-    if min_rows <= 1:
-        return df.withColumn(name, F.lit(True))
-    hot = (
-        (df if source is None else source).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
-        .select(*[F.col(k).alias(f"_hk_{k}") for k in keys], F.lit(True).alias(name))
-    )
-    cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(hot[f"_hk_{k}"]) for k in keys])
-    out = df.join(F.broadcast(hot), cond, "left").drop(*[f"_hk_{k}" for k in keys])
-    return out.withColumn(name, F.coalesce(F.col(name), F.lit(False)))
+    return flag_hot(df, keys, hot_key_rows(df, keys, min_rows, source), name)
 
 
 def bucket_if_hot(hot: Column, bucket: Column) -> Column:
