@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,47 +78,57 @@ def profile_categorical(df: DataFrame) -> DataFrame:
     )
 
 
+def _exact(dt: T.DataType) -> bool:
+    return isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType))
+
+
 def profile_numeric(df: DataFrame, quantiles: str = "exact") -> DataFrame:
     """Per numeric column: count, mean, sample std, min, interpolated quartiles, max, nunique,
     null_count; all statistics as doubles.
 
+    One aggregate pass gives every column's statistics. For integer and decimal columns the
+    count, sum and sum of squares are summed exactly as decimals and mean and std are finished
+    from those three numbers with exact rational arithmetic, so large ids with a small spread
+    lose no precision; double columns use ``avg`` and ``stddev_samp``.
     ``quantiles='exact'`` uses the distributed exact form; ``'approx'`` uses
-    ``percentile_approx`` (rank error at most 1/1000 of the count) and leaves nunique null.
+    ``percentile_approx`` (rank error at most 1/1000 of the count) and leaves nunique out.
     """
-    cols = columns_of_class(df, "numeric")
+    fields = {f.name: f.dataType for f in df.schema.fields if type_class(f.dataType) == "numeric"}
+    cols = list(fields)
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
         aggs += [
             F.count(c).alias(f"{c}__count"),
-            F.avg(x).alias(f"{c}__mean"),
-            F.stddev_samp(x).alias(f"{c}__std"),
             F.min(x).alias(f"{c}__min"),
             F.max(x).alias(f"{c}__max"),
             F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"),
         ]
+        if _exact(fields[c]):
+            scale = fields[c].scale if isinstance(fields[c], T.DecimalType) else 0
+            v = F.col(c).cast(T.DecimalType(38, scale))
+            aggs += [F.sum(v).alias(f"{c}__s1"), F.sum((v * v).cast(T.DecimalType(38, 2 * scale))).alias(f"{c}__s2")]
+        else:
+            aggs += [F.avg(x).alias(f"{c}__mean"), F.stddev_samp(x).alias(f"{c}__std")]
         if quantiles == "approx":
             aggs.append(F.percentile_approx(x, list(QUARTILES), 1000).alias(f"{c}__q"))
-    wide = df.agg(*aggs)
-    stats = wide.select(
-        F.inline(
-            F.array(*[
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    F.col(f"{c}__count").cast("bigint").alias("count"),
-                    F.col(f"{c}__mean").alias("mean"),
-                    F.col(f"{c}__std").alias("std"),
-                    F.col(f"{c}__min").alias("min"),
-                    (F.col(f"{c}__q")[0] if quantiles == "approx" else F.lit(None).cast("double")).alias("q25"),
-                    (F.col(f"{c}__q")[1] if quantiles == "approx" else F.lit(None).cast("double")).alias("q50"),
-                    (F.col(f"{c}__q")[2] if quantiles == "approx" else F.lit(None).cast("double")).alias("q75"),
-                    F.col(f"{c}__max").alias("max"),
-                    F.col(f"{c}__nulls").cast("bigint").alias("null_count"),
-                )
-                for c in cols
-            ])
-        )
-    )
+    row = df.agg(*aggs).first()
+    out = []
+    for c in cols:
+        n = int(row[f"{c}__count"])
+        if _exact(fields[c]):
+            s1, s2 = row[f"{c}__s1"], row[f"{c}__s2"]
+            mean = float(Fraction(s1) / n) if n else None
+            var = (Fraction(s2) - Fraction(s1) ** 2 / n) / (n - 1) if n >= 2 else None
+            std = math.sqrt(var) if var is not None else None
+        else:
+            mean, std = row[f"{c}__mean"], row[f"{c}__std"]
+        q = row[f"{c}__q"] if quantiles == "approx" else None
+        out.append((c, n, mean, std, row[f"{c}__min"], *(list(q) if q else [None] * 3), row[f"{c}__max"],
+                    int(row[f"{c}__nulls"])))
+    schema = ("column_name string, count bigint, mean double, std double, min double, q25 double, "
+              "q50 double, q75 double, max double, null_count bigint")
+    stats = df.sparkSession.createDataFrame(out, schema)
     if quantiles == "approx":
         return stats
     qs = exact_quantiles_long(_unpivot(df, cols, "double"), "column_name", "value", QUARTILES)
