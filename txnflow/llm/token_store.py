@@ -11,7 +11,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
+from struct import pack
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +37,9 @@ SAMPLE_CHARS = 8000
 BLOCK_BYTES = 4 << 20
 BLOCK_DOCS = 4096
 ROWS_PER_BATCH = 500
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
+WORDS_PER_CALL = 2000
+SINGLE_STOP = re.compile(r"[.,](?<=[^\W_].)(?= )")
 BLOCK_SCHEMA = (
     "shard int, block int, first_id long, last_id long, doc_ids array<long>, n_tokens array<int>, "
     "offsets array<int>, dictionary_hash string, data binary"
@@ -41,9 +47,13 @@ BLOCK_SCHEMA = (
 
 
 class TokenEncoder:
-    """Encodes texts piece by piece between spaces, which this kind of tokenizer never crosses.
+    """Encodes texts piece by piece; pieces met before come from a cache, which is emptied when full.
 
-    Pieces met before come from a cache, which is emptied when full; ids are little-endian 32-bit.
+    The tokenizer lowers letters, drops white space and keeps letters, digits and punctuation apart.
+    So a text may be lowered first, cut at spaces and line ends, and parted from a single full stop
+    or comma after a word without changing its ids; this makes most pieces plain words. Texts with
+    special tokens, or letters whose lower case depends on their place, are cut at spaces only. Ids
+    are little-endian unsigned 32-bit numbers.
     """
 
     def __init__(self, definition: str):
@@ -51,20 +61,37 @@ class TokenEncoder:
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        pieces = [text.split(" ") for text in texts]
+        pieces = [self._plain(text).split(" ") for text in texts]
         new = list(set().union(*pieces).difference(self.known))
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known, new = {}, list(set().union(*pieces))
-        for piece, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, dtype="<u4").tobytes()
+        for start in range(0, len(new), WORDS_PER_CALL):
+            part = new[start : start + WORDS_PER_CALL]
+            for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.known[piece] = pack(f"<{len(ids := found.ids)}I", *ids)
         return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
 
+    @staticmethod
+    def _plain(text: str) -> str:
+        if "<|" in text or "Σ" in text or not is_normalized("NFC", text):
+            return text
+        return SINGLE_STOP.sub(r" \g<0>", text.lower().replace("\n", " "))
+
+
+@lru_cache(maxsize=1)
+def load_encoder(definition: str) -> TokenEncoder:
+    """The encoder of a tokenizer file's content, kept with its cache while the process lives."""
+    return TokenEncoder(definition)
+
 
 def train_dictionary(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text") -> bytes:
     """A zstandard dictionary for serialized ids, from at most ``SAMPLE_DOCS`` texts of at most
     ``SAMPLE_CHARS`` characters, chosen by a hash of their id. Empty where there is too little to learn from."""
-    chosen = docs.where(F.char_length(text_col) <= SAMPLE_CHARS).orderBy(F.xxhash64(id_col), text_key(F.col(text_col)))
-    texts = [row[0] for row in chosen.select(text_col).limit(SAMPLE_DOCS).collect()]
+    given = docs.select(F.xxhash64(id_col).alias("h"), text_key(F.col(text_col)).alias("key"), F.col(text_col).alias("text"))
+    given = given.where(F.char_length("text") <= SAMPLE_CHARS)
+    # The sample is chosen by hashes alone, so that no task sends texts it does not need.
+    chosen = given.select("h", "key").distinct().orderBy("h", "key").limit(SAMPLE_DOCS)
+    texts = [row["text"] for row in given.join(F.broadcast(chosen), ["h", "key"]).dropDuplicates(["h", "key"]).collect()]
     samples = [ids for ids in TokenEncoder(definition).encode(texts) if ids]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
@@ -91,7 +118,7 @@ def write_tokens(
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, compressor = TokenEncoder(definition), zstandard.ZstdCompressor(**_dictionary(dictionary))
+        encoder, compressor = load_encoder(definition), zstandard.ZstdCompressor(**_dictionary(dictionary))
         shard, block = TaskContext.get().partitionId(), 0
         ids, counts, frames, size = [], [], [], 0
 
