@@ -82,6 +82,19 @@ def _exact(dt: T.DataType) -> bool:
     return isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType))
 
 
+def _square_parts(name: str) -> list:
+    """Sums whose combination is the exact sum of squares of a long column. Each value is split into
+    its upper and lower 32 bits, so that no product or sum outgrows a decimal."""
+    high, low = F.shiftright(name, 32), F.col(name).bitwiseAND(F.lit(0xFFFFFFFF))
+    whole = T.DecimalType(38, 0)
+    low_square = low.cast("decimal(10,0)") * low.cast("decimal(10,0)")
+    return [
+        F.sum((high * high).cast(whole)).alias(f"{name}__hh"),
+        F.sum((high * low).cast(whole)).alias(f"{name}__hl"),
+        F.sum(low_square.cast(whole)).alias(f"{name}__ll"),
+    ]
+
+
 def profile_numeric(df: DataFrame, quantiles: str = "exact") -> DataFrame:
     """Per numeric column: count, mean, sample std, min, interpolated quartiles, max, nunique,
     null_count; all statistics as doubles.
@@ -107,7 +120,11 @@ def profile_numeric(df: DataFrame, quantiles: str = "exact") -> DataFrame:
         if _exact(fields[c]):
             scale = fields[c].scale if isinstance(fields[c], T.DecimalType) else 0
             v = F.col(c).cast(T.DecimalType(38, scale))
-            aggs += [F.sum(v).alias(f"{c}__s1"), F.sum((v * v).cast(T.DecimalType(38, 2 * scale))).alias(f"{c}__s2")]
+            aggs.append(F.sum(v).alias(f"{c}__s1"))
+            if isinstance(fields[c], T.LongType):
+                aggs += _square_parts(c)
+            else:
+                aggs.append(F.sum((v * v).cast(T.DecimalType(38, 2 * scale))).alias(f"{c}__s2"))
         else:
             aggs += [F.avg(x).alias(f"{c}__mean"), F.stddev_samp(x).alias(f"{c}__std")]
         if quantiles == "approx":
@@ -117,7 +134,12 @@ def profile_numeric(df: DataFrame, quantiles: str = "exact") -> DataFrame:
     for c in cols:
         n = int(row[f"{c}__count"])
         if _exact(fields[c]):
-            s1, s2 = row[f"{c}__s1"], row[f"{c}__s2"]
+            s1 = row[f"{c}__s1"]
+            if isinstance(fields[c], T.LongType):
+                high, mixed, low = (int(row[f"{c}__{part}"] or 0) for part in ("hh", "hl", "ll"))
+                s2 = (high << 64) + (mixed << 33) + low
+            else:
+                s2 = row[f"{c}__s2"]
             mean = float(Fraction(s1) / n) if n else None
             var = (Fraction(s2) - Fraction(s1) ** 2 / n) / (n - 1) if n >= 2 else None
             std = math.sqrt(var) if var is not None else None
@@ -132,6 +154,12 @@ def profile_numeric(df: DataFrame, quantiles: str = "exact") -> DataFrame:
     if quantiles == "approx":
         return stats
     qs = exact_quantiles_long(_unpivot(df, cols, "double"), "column_name", "value", QUARTILES)
+    # Above 2^53 different whole numbers can share a double, so those columns are counted as they are.
+    wide = [r[0] for r in out if _exact(fields[r[0]]) and r[1] and max(abs(r[4]), abs(r[8])) >= 2**53]
+    if wide:
+        counted = df.agg(*[F.count_distinct(c).alias(c) for c in wide]).first()
+        own = F.create_map(*[F.lit(x) for c in wide for x in (c, counted[c])])
+        qs = qs.withColumn("nunique", F.coalesce(F.try_element_at(own, F.col("column_name")), F.col("nunique")))
     joined = stats.drop("q25", "q50", "q75").join(qs, "column_name", "left")
     return joined.select(
         "column_name", "count", "mean", "std", "min",
@@ -144,12 +172,11 @@ def preview(df: DataFrame, seed: int, n: int = 10, head_order: list[str] | None
     """``n`` rows drawn uniformly without replacement (part 'sample') followed by the first ``n``
     rows in ``head_order`` (part 'head').
 
-    The draw ranks rows by a seeded hash of their content, so it does not depend on how the
-    table is split into files or partitions; both parts are distributed top-k selections.
+    Each row gets its own seeded random number, so copies of a row are drawn independently; the
+    draw repeats as long as the table's files stay the same. Both parts are distributed top-k selections.
     """
     cols = df.columns
-    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    sample = df.withColumn("_k", key).orderBy("_k").limit(n).drop("_k")
+    sample = df.withColumn("_k", F.rand(seed)).orderBy("_k").limit(n).drop("_k")
     head = df.orderBy(*[F.col(c).asc_nulls_last() for c in (head_order or cols)]).limit(n)
     return sample.select(F.lit("sample").alias("part"), *cols).unionByName(
         head.select(F.lit("head").alias("part"), *cols)
