@@ -117,6 +117,8 @@ def repeated_spans(packed: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         reader = zstandard.ZstdDecompressor()
         for batch in batches:
             for doc_id, key, text, wanted in zip(*(c.to_pylist() for c in batch.columns[:3]), batch.column(3)):
+                if not wanted.is_valid:
+                    continue
                 codes, anchor, first, last = anchors(reader.decompress(text).split(), window)
                 chosen = np.flatnonzero(np.isin(anchor, wanted.values.to_numpy()))
                 data = (codes & np.uint64(0xFFFFFFFF)).astype("<u4").tobytes()
@@ -140,7 +142,8 @@ def repeated_spans(packed: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     named = packed.select("id", "key", "words").mapInArrow(name_anchors, "id long, key long, anchor long")
     shared = named.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     wanted = named.join(shared.select("anchor"), "anchor").groupBy("id", "key").agg(F.collect_list("anchor").alias("anchors"))
-    passages = packed.select("id", "key", "words").join(wanted, ["id", "key"]).select("id", "key", "words", "anchors").mapInArrow(
+    # A left join, like the one that removes the words later: both then read the texts from one shuffle.
+    passages = packed.join(wanted, ["id", "key"], "left").select("id", "key", "words", "anchors").mapInArrow(
         cut_passages, "anchor long, id long, key long, first long, passage binary"
     )
     return passages.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
@@ -149,22 +152,20 @@ def repeated_spans(packed: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, id, key, words``: the texts compressed for the way through shuffles; a null id sorts first."""
+    """``id, key, words``: the texts compressed for the way through shuffles; a null id sorts first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor()
         for batch in batches:
-            texts = pa.array([packer.compress(text.as_py() or b"") for text in batch.column(3)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], texts], ["doc_id", "id", "key", "words"])
+            texts = pa.array([packer.compress(text.as_py() or b"") for text in batch.column(2)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], texts], ["id", "key", "words"])
 
-    doc_id = F.col(id_col).cast("long")
     rows = docs.select(
-        doc_id.alias("doc_id"),
-        F.coalesce(doc_id, F.lit(FIRST_ID)).alias("id"),
+        F.coalesce(F.col(id_col).cast("long"), F.lit(FIRST_ID)).alias("id"),
         text_key(F.col(text_col)).alias("key"),
         F.col(text_col).cast("binary").alias("words"),
     )
-    return rows.mapInArrow(run, "doc_id long, id long, key long, words binary")
+    return rows.mapInArrow(run, "id long, key long, words binary")
 
 
 def drop_repeated_passages(
@@ -199,11 +200,12 @@ def drop_repeated_passages(
                 kept.append(b" ".join(words_left))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary())],
-                ["doc_id", "n_words", "n_removed", "kept"],
+                ["id", "n_words", "n_removed", "kept"],
             )
 
-    joined = packed.join(spans, ["id", "key"], "left").select("doc_id", "words", "starts", "ends")
-    return joined.mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept binary")
+    joined = packed.join(spans, ["id", "key"], "left").select("id", "words", "starts", "ends")
+    done = joined.mapInArrow(remove, "id long, n_words long, n_removed long, kept binary")
+    return done.select(F.nullif("id", F.lit(FIRST_ID)).alias("doc_id"), "n_words", "n_removed", "kept")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
