@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.llm import byte_bpe, decontamination, line_dedup, quality, simhash
-from txnflow.llm.text import text_key
+from txnflow.llm.text import text_key, where_computed
 from txnflow.session import work_path
 from txnflow.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    return quality.judge(docs).where("kept").select("row.*")
+    return where_computed(quality.judge(docs), F.col("kept")).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -26,7 +26,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     changed = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         changed = changed.withField("n_chars", F.char_length("kept_text").cast(docs.schema["n_chars"].dataType))
-    kept = line_dedup.drop_repeated_lines(docs).where((F.col("n_removed") == 0) | F.col("kept_text").rlike(r"[^ \t-\r]"))
+    with_words = (F.col("n_removed") == 0) | F.col("kept_text").rlike(r"[^ \t-\r]")
+    kept = where_computed(line_dedup.drop_repeated_lines(docs), with_words)
     return kept.select(F.when(F.col("n_removed") > 0, changed).otherwise(F.col("row")).alias("row")).select("row.*")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Space, tab, line feed, vertical tab, form feed, carriage return.
@@ -24,3 +24,13 @@ def plain_words(text: Column) -> Column:
 def text_key(text: Column) -> Column:
     """A hash that tells rows sharing an id apart by their text; never null."""
     return F.xxhash64(text)
+
+
+def where_computed(df: DataFrame, condition: Column) -> DataFrame:
+    """``df.where(condition)`` for columns that cost much to compute.
+
+    The optimizer moves a plain filter below the projections it reads from and repeats their
+    expressions in it, which for long chains grows out of hand. It does not move one past a row number.
+    """
+    numbered = df.withColumn("row_number_", F.monotonically_increasing_id())
+    return numbered.where(condition & (F.col("row_number_") >= 0)).drop("row_number_")
