@@ -45,7 +45,7 @@ RULES = (
     Rule("mean_word_length", "word_chars / n_words", 2, 15),
     Rule("symbols_per_word", "n_symbols / n_words", None, 0.5),
     Rule("stop_words", "n_stop_words / n_words", 0.005, None),
-    Rule("duplicate_lines", "n_dup_lines / n_lines", None, 0.3),
+    Rule("duplicate_lines", "n_dup_lines / n_lines", None, 0.5),
 )
 
 
