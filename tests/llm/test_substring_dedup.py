@@ -5,7 +5,7 @@ import numpy as np
 
 from tests.llm.samples import odd_documents, odd_texts
 from txnflow.llm.fm_index import FMIndex
-from txnflow.llm.substring_dedup import drop_repeated_passages
+from txnflow.llm.substring_dedup import drop_repeated_passages, word_codes
 
 
 def expected(texts):
@@ -56,3 +56,19 @@ def test_rows_that_share_an_id_and_null_ids(spark):
 
 def test_empty_table(spark):
     assert result(odd_documents(spark, [])) == {}
+
+
+def test_search_gives_up_patterns_that_are_too_rare():
+    text = np.array([1, 2, 3, 1, 2, 4, 0])
+    low, high = FMIndex(text, 5, 2).search(np.array([[1, 2], [2, 3], [4, 4]]), least=2)
+    assert (high - low).tolist() == [2, 0, 0]
+
+
+def test_word_codes_depend_on_the_word_alone():
+    words = ["a", "b", "ab", "ba", "aa", "\x00", "\x00\x00", "é", "\u2003", "x" * 200_000, *(f"w{i}" for i in range(40_000))]
+    codes = word_codes(" \t".join(words).encode())
+    assert len(set(codes.tolist())) == len(words)
+    shuffled = random.Random(3).sample(range(len(words)), len(words))
+    again = word_codes(("\n" + "\r\n ".join(words[i] for i in shuffled) + " ").encode())
+    assert (again == codes[shuffled]).all()
+    assert not len(word_codes(b"")) and not len(word_codes(b" \n "))

@@ -51,12 +51,19 @@ class FMIndex:
             at = np.where(symbols >> bit & 1, zeros + ones, at - ones)
         return at
 
-    def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each row of ``patterns`` the range of ``places`` where it starts, from its last symbol backwards."""
+    def search(self, patterns: np.ndarray, least: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        """For each row of ``patterns`` the range of ``places`` where it starts, from its last symbol backwards.
+
+        Patterns found in fewer than ``least`` places get an empty range; they are given up on the way.
+        """
         low = np.zeros(len(patterns), dtype=np.int64)
         high = np.full(len(patterns), self.n, dtype=np.int64)
+        left = np.arange(len(patterns))
         for column in range(patterns.shape[1] - 1, -1, -1):
-            symbols = patterns[:, column].astype(np.int64)
+            symbols = patterns[left, column].astype(np.int64)
             base = self.base[symbols]
-            low, high = base + self._descend(symbols, low), base + self._descend(symbols, high)
+            start, end = base + self._descend(symbols, low[left]), base + self._descend(symbols, high[left])
+            enough = end - start >= least
+            low[left], high[left] = start, np.where(enough, end, start)
+            left = left[enough]
         return low, high

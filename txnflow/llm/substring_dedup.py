@@ -8,11 +8,11 @@ anchor, where an FM-index of the distinct passages tells the earliest document o
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,23 +26,71 @@ ANCHOR_WORDS = 4
 SHARD_ROWS = 20_000
 FIRST_ID = -(1 << 63)
 MIX = np.uint64(0x9E3779B97F4A7C15)
+BLANK = re.compile(rb"[ \t-\r]")
+BLOCK_BYTES = 1 << 16
+# An odd number and its inverse modulo 2 ** 64.
+STEP = 0xD6E8FEB86659FD93
+STEP_BACK = pow(STEP, -1, 1 << 64)
 
 
-def anchors(words: list[bytes], window: int = WINDOW_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``codes, anchor, first, last``: a hash for every word, and for each run of windows that name
-    the same anchor its hash and the first and last window."""
-    codes = np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
+def _mixed(codes: np.ndarray) -> np.ndarray:
+    codes = (codes ^ codes >> np.uint64(32)) * MIX
+    codes = (codes ^ codes >> np.uint64(29)) * MIX
+    return codes ^ codes >> np.uint64(32)
+
+
+def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the step and of its inverse."""
+    return tuple(np.cumprod(np.full(length, base, dtype=np.uint64)) for base in (STEP, STEP_BACK))
+
+
+POWERS = _powers(2 * BLOCK_BYTES)
+
+# A number for every byte; zero for white space only.
+BYTE_CODES = _mixed(np.arange(1, 257, dtype=np.uint64))
+BYTE_CODES[[9, 10, 11, 12, 13, 32]] = 0
+
+
+def word_codes(text: bytes) -> np.ndarray:
+    """A 64-bit hash for every word of ``text``, split at ASCII white space.
+
+    A word's hash is a polynomial of its bytes. Powers count from the start of a block of text and
+    are taken back to the start of each word, so all words of a block are hashed at once.
+    """
+    found, at = [np.empty(0, dtype=np.uint64)], 0
+    while at < len(text):
+        blank = BLANK.search(text, at + BLOCK_BYTES)
+        end = blank.end() if blank else len(text)
+        values = BYTE_CODES[np.frombuffer(text, dtype=np.uint8, count=end - at, offset=at)]
+        inside = values != 0
+        starts = np.flatnonzero(inside & np.concatenate([[True], ~inside[:-1]]))
+        if len(starts):
+            # Only a block that ends in a very long word outgrows the prepared powers.
+            forth, back = POWERS if len(values) <= len(POWERS[0]) else _powers(len(values))
+            values *= forth[: len(values)]
+            found.append(_mixed(np.add.reduceat(values, starts) * back[starts]))
+        at = end
+    return np.concatenate(found)
+
+
+def anchors(codes: np.ndarray, window: int = WINDOW_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``anchor, first, last``: for each run of windows that name the same anchor its hash and the
+    first and last window. ``codes`` are the hashes of a text's words."""
     if len(codes) < window:
-        return codes, *(np.empty(0, dtype=np.int64) for _ in range(3))
+        return tuple(np.empty(0, dtype=np.int64) for _ in range(3))
     width = min(ANCHOR_WORDS, window)
-    group = np.zeros(len(codes) - width + 1, dtype=np.uint64)
+    lowest = np.zeros(len(codes) - width + 1, dtype=np.uint64)
     for i in range(width):
-        group = (group + codes[i : i + len(group)]) * MIX
-        group ^= group >> np.uint64(29)
-    choices = np.lib.stride_tricks.sliding_window_view(group, window - width + 1)
-    chosen = choices.argmin(axis=1) + np.arange(len(choices))
-    starts = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
-    return codes, group[chosen[starts]].view(np.int64), starts, np.append(starts[1:], len(chosen)) - 1
+        lowest *= MIX
+        lowest += codes[i : i + len(lowest)]
+    # The minimum over all groups of a window, from minima over runs of doubling length.
+    groups, seen = window - width + 1, 1
+    while seen < groups:
+        step = min(seen, groups - seen)
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+        seen += step
+    starts = np.flatnonzero(np.concatenate([[True], lowest[1:] != lowest[:-1]]))
+    return lowest[starts].view(np.int64), starts, np.append(starts[1:], len(lowest)) - 1
 
 
 def _shard_matches(contents: list[bytes], ids: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,13 +111,14 @@ def _shard_matches(contents: list[bytes], ids: np.ndarray, window: int) -> tuple
     n_windows = sizes - window + 1
     offset = np.cumsum(n_windows) - n_windows
     at = np.arange(n_windows.sum()) + np.repeat(begins - offset, n_windows)
-    low, high = index.search(np.lib.stride_tricks.sliding_window_view(text, window)[at])
-    ranges, back = np.unique(low, return_inverse=True)
-    ends = np.empty(len(ranges), dtype=np.int64)
-    ends[back] = high
-    cuts = np.stack([ranges, ends], axis=1).ravel()
-    by_place = np.append(first[owner[index.places]], np.iinfo(np.int64).max)
-    earliest = np.minimum.reduceat(by_place, cuts)[::2][back]
+    # Windows that stand in one place only are no earlier than their own passage.
+    low, high = index.search(np.lib.stride_tricks.sliding_window_view(text, window)[at], least=2)
+    earliest, several = first[owner[at]], high > low
+    if several.any():
+        ranges, one, back = np.unique(low[several], return_index=True, return_inverse=True)
+        cuts = np.stack([ranges, high[several][one]], axis=1).ravel()
+        by_place = np.append(first[owner[index.places]], np.iinfo(np.int64).max)
+        earliest[several] = np.minimum.reduceat(by_place, cuts)[::2][back]
     # Back to the rows: each window of a row is repeated where an earlier id holds it.
     rows = np.repeat(np.arange(len(contents)), n_windows[which])
     row_offset = np.cumsum(n_windows[which]) - n_windows[which]
@@ -108,7 +157,7 @@ def repeated_spans(packed: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     def name_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = zstandard.ZstdDecompressor()
         for batch in batches:
-            found = [np.unique(anchors(reader.decompress(t.as_py()).split(), window)[1]) for t in batch.column(2)]
+            found = [np.unique(anchors(word_codes(reader.decompress(t.as_py())), window)[0]) for t in batch.column(2)]
             rows = np.repeat(np.arange(batch.num_rows), [len(f) for f in found])
             own = [batch.column(i).take(pa.array(rows)) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays([*own, pa.array(np.concatenate(found), pa.int64())], ["id", "key", "anchor"])
@@ -119,7 +168,8 @@ def repeated_spans(packed: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
             for doc_id, key, text, wanted in zip(*(c.to_pylist() for c in batch.columns[:3]), batch.column(3)):
                 if not wanted.is_valid:
                     continue
-                codes, anchor, first, last = anchors(reader.decompress(text).split(), window)
+                codes = word_codes(reader.decompress(text))
+                anchor, first, last = anchors(codes, window)
                 chosen = np.flatnonzero(np.isin(anchor, wanted.values.to_numpy()))
                 data = (codes & np.uint64(0xFFFFFFFF)).astype("<u4").tobytes()
                 parts = [data[4 * first[i] : 4 * (last[i] + window)] for i in chosen]
