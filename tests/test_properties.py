@@ -10,6 +10,7 @@ from txnflow.operators import rolling as W
 from txnflow.operators import splits as S
 from txnflow.operators.quantiles import exact_quantiles_long
 from txnflow.operators.ranking import with_global_position
+from txnflow.operators.slices import cut_points
 from txnflow.plans import splits as SP
 from txnflow.plans.base import txns
 
@@ -128,16 +129,16 @@ def test_column_quantiles_both_paths_agree(spark):
     assert in_memory["y"] == pytest.approx([500.0, 1000.0, 1800.0])
 
 
-def test_hot_key_split_changes_nothing(spark, sf001):
-    """Splitting every key into time buckets gives the same features as splitting none."""
+def test_cuts_change_nothing(spark, sf001):
+    """Cutting keys into slices gives the same features as leaving them whole."""
     from txnflow.operators.sessions import sessions
 
     cur = txns(spark, sf001).select("txn_id", "account_id", "merchant_id", "txn_ts", "amount")
     spec = ({"m": ["merchant_id"], "a": ["account_id"]}, ["amount"], [3], ["2D", "1h"])
-    split = W.rolling_stage(cur, *spec, hot_rows=0)[0]
-    whole = W.rolling_stage(cur, *spec)[0]
+    split = W.rolling_stage(cur, *spec, cut_sample=1)[0]
+    whole = W.rolling_stage(cur, *spec, cut_sample=0)[0]
     assert split.exceptAll(whole.select(*split.columns)).count() == 0
-    r0 = R.with_gap_and_same_amount(cur, hot_rows=0).select("txn_id", "gap_us", "same_amount", "previous_txn_id")
-    r1 = R.with_gap_and_same_amount(cur).select("txn_id", "gap_us", "same_amount", "previous_txn_id")
+    r0 = R.with_gap_and_same_amount(cur, cuts=cut_points(cur, R.DEFAULT_KEYS, "txn_ts", "txn_id", 1)).select("txn_id", "gap_us", "same_amount", "previous_txn_id")
+    r1 = R.with_gap_and_same_amount(cur, cuts=[]).select("txn_id", "gap_us", "same_amount", "previous_txn_id")
     assert r0.exceptAll(r1).count() == 0
-    assert sessions(cur, hot_rows=0).exceptAll(sessions(cur)).count() == 0
+    assert sessions(cur, cut_sample=1).exceptAll(sessions(cur, cut_sample=0)).count() == 0

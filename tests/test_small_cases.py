@@ -12,6 +12,7 @@ from txnflow.operators import reversals as V
 from txnflow.operators import rolling as W
 from txnflow.operators import splits as S
 from txnflow.operators.models import best_by, confusion
+from txnflow.operators.slices import cut_points
 from txnflow.operators.ties import spread_ties, with_tie_columns
 
 
@@ -19,9 +20,9 @@ def by_id(df, cols):
     return {r["txn_id"]: tuple(r[c] for c in cols) for r in df.collect()}
 
 
-@pytest.mark.parametrize("hot_rows", [0, 1_000_000])
-def test_gap_same_amount_and_ties(small, hot_rows):
-    x = R.with_gap_and_same_amount(small, keys=["account_id"], hot_rows=hot_rows)
+@pytest.mark.parametrize("cut_sample", [0, 1])
+def test_gap_same_amount_and_ties(small, cut_sample):
+    x = R.with_gap_and_same_amount(small, keys=["account_id"], cuts=cut_points(small, ["account_id"], "txn_ts", "txn_id", cut_sample))
     got = by_id(x, ["gap_s", "same_amount"])
     assert [got[i][0] for i in range(1, 9)] == [None, 0, 60, 172740, 43200, None, 86400, 432000]
     assert [got[i][1] for i in range(1, 9)] == [False, True, True, False, False, False, False, False]
@@ -29,9 +30,9 @@ def test_gap_same_amount_and_ties(small, hot_rows):
     assert [t[i] for i in range(1, 9)] == [(0, 2), (1, 2)] + [(0, 1)] * 6
 
 
-@pytest.mark.parametrize("hot_rows", [0, 1_000_000])
-def test_row_and_time_frames(small, hot_rows):
-    out, _ = W.rolling_stage(small, {"": ["account_id"]}, ["amount"], [3], ["2D"], hot_rows=hot_rows)
+@pytest.mark.parametrize("cut_sample", [0, 1])
+def test_row_and_time_frames(small, cut_sample):
+    out, _ = W.rolling_stage(small, {"": ["account_id"]}, ["amount"], [3], ["2D"], cut_sample=cut_sample)
     got = by_id(out, ["amount_r3_prior_sum", "amount_r3_count", "amount_t2d_sum", "amount_t2d_count",
                       "amount_t2d_prior_sum"])
     assert [got[i][0] for i in range(1, 9)] == [0, 10, 20, 20, None, 0, 0, 25]
@@ -41,17 +42,33 @@ def test_row_and_time_frames(small, hot_rows):
     assert [got[i][4] for i in range(1, 9)] == [0, 10, 20, 10, None, 0, 0, 0]
 
 
-def test_row_frames_cross_day_buckets(spark):
-    # made up for the test: one account with rows days apart, so every frame reaches into earlier day buckets
+def test_row_frames_cross_slices(spark):
+    # made up for the test: one account cut into slices of a row or two, so that frames reach into earlier slices
     rows = [(i, 1, f"2024-01-{1 + 2 * i:02d} 10:00:00", float(i + 1)) for i in range(6)]
     df = spark.createDataFrame(rows, "txn_id long, account_id long, t string, amount double").withColumn(
         "txn_ts", F.col("t").cast("timestamp_ntz")
     )
-    out = W.rows_block(df, ["account_id"], [("amount", 3, "a")], hot_rows=0)
+    out = W.rows_block(df, ["account_id"], [("amount", 3, "a")], cuts=cut_points(df, ["account_id"], "txn_ts", "txn_id", 1))
     got = by_id(out, ["a_prior_sum", "a_count"])
     assert [got[i] for i in range(6)] == [(0, 1), (1, 2), (3, 3), (5, 3), (7, 3), (9, 3)]
 
 
+def test_time_frames_cross_slices(spark):
+    # made up for the test: 40 rows of one account an hour apart, a tie in time, a missing value and a missing time
+    rows = [(i, 1, f"2024-01-{1 + i // 24:02d} {i % 24:02d}:00:00", i) for i in range(40)]
+    rows += [(40, 1, "2024-01-01 05:00:00", 100), (41, 1, "2024-01-01 06:00:00", None), (42, 1, None, 7)]
+    df = spark.createDataFrame(rows, "txn_id long, account_id long, t string, v long").withColumn(
+        "txn_ts", F.col("t").cast("timestamp_ntz")
+    )
+    got = by_id(W.time_block(df, ["account_id"], [("v", "3h", "a"), ("v", "1h", "b")], cuts=cut_points(df, ["account_id"], "txn_ts", "txn_id", 1)),
+                ["a_sum", "a_count", "a_prior_sum", "b_sum"])
+    assert [got[i] for i in (0, 1, 2, 3)] == [(0, 1, 0, 0), (1, 2, 0, 1), (3, 3, 1, 2), (6, 3, 3, 3)]
+    assert got[5] == (12, 3, 7, 5) and got[40] == (112, 4, 12, 105)
+    assert got[6] == (115, 4, 109, 6) and got[41] == (115, 4, None, 6)
+    assert got[7] == (118, 4, 111, 7) and got[8] == (21, 3, 13, 8) and got[39] == (114, 3, 75, 39)
+    assert got[42] == (0, 0, None, 0)
+
+
 def test_weekday_starts_monday(small):
     got = by_id(small.select("txn_id", calendar_columns("txn_ts")["weekday"].alias("w")), ["w"])
     assert [got[i][0] for i in range(1, 9)] == [0, 0, 0, 2, 2, 0, 1, 6]

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.operators import repeats as R
+from txnflow.operators.slices import cut_points
 from txnflow.plans.base import CURRENT_TXNS_CTE, merchants, raw_txns, txns
 
 SWEEP_THRESHOLDS_S = (30, 60, 120, 300)
@@ -58,35 +59,39 @@ FROM flagged f LEFT JOIN merchants m ON f.merchant_id = m.merchant_id
 GROUP BY f.merchant_id, m.merchant_name"""
 
 
+def _cuts(spark: SparkSession, folder: str) -> list[Row]:
+    return cut_points(raw_txns(spark, folder), R.DEFAULT_KEYS, "txn_ts", "txn_id")
+
+
 def time_since_previous(spark: SparkSession, folder: str) -> DataFrame:
     """Seconds since the previous transaction of the same account at the same merchant."""
-    return R.with_gap_and_same_amount(txns(spark, folder), hot_source=raw_txns(spark, folder)).select(
+    return R.with_gap_and_same_amount(txns(spark, folder), cuts=_cuts(spark, folder)).select(
         "txn_id", "account_id", "merchant_id", "txn_ts", "gap_s"
     )
 
 
 def same_amount_as_previous(spark: SparkSession, folder: str) -> DataFrame:
     """Whether a transaction repeats the amount of the previous one at the same account and merchant."""
-    return R.with_gap_and_same_amount(txns(spark, folder), hot_source=raw_txns(spark, folder)).select(
+    return R.with_gap_and_same_amount(txns(spark, folder), cuts=_cuts(spark, folder)).select(
         "txn_id", "account_id", "merchant_id", "amount", "same_amount"
     )
 
 
 def flag_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated charges: same account, merchant and amount as the previous charge, under 60 s later."""
-    return R.flag_repeats(txns(spark, folder), REPEAT_THRESHOLD_S, hot_source=raw_txns(spark, folder)).select(
+    return R.flag_repeats(txns(spark, folder), REPEAT_THRESHOLD_S, cuts=_cuts(spark, folder)).select(
         "txn_id", "account_id", "merchant_id", "txn_ts", "amount", "repeated"
     )
 
 
 def repeat_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How many repeated charges, and how much money, under gaps of 30, 60, 120 and 300 s."""
-    return R.repeat_sweep(txns(spark, folder), SWEEP_THRESHOLDS_S, hot_source=raw_txns(spark, folder))
+    return R.repeat_sweep(txns(spark, folder), SWEEP_THRESHOLDS_S, cuts=_cuts(spark, folder))
 
 
 def repeat_charges_by_merchant(spark: SparkSession, folder: str) -> DataFrame:
     """Per merchant: transactions, repeated charges under 60 s, their money and share."""
-    flagged = R.flag_repeats(txns(spark, folder), REPEAT_THRESHOLD_S, hot_source=raw_txns(spark, folder))
+    flagged = R.flag_repeats(txns(spark, folder), REPEAT_THRESHOLD_S, cuts=_cuts(spark, folder))
     per_merchant = flagged.groupBy("merchant_id").agg(
         F.count("*").alias("txns"),
         F.count_if("repeated").cast("bigint").alias("repeat_count"),
