@@ -1,8 +1,8 @@
 """Keeping a curated table of the latest version of each record.
 
-The curated table is partitioned by event date. A merge reads only the partitions that the
-arriving rows touch (their own event dates and the dates of older versions of the same keys),
-resolves the latest version per key, and overwrites just those partitions. A row never replaces
+The curated table is partitioned by event date. A merge looks up the dates of older versions of the
+arriving keys, which reads the key column of the whole table, and then rewrites only the dates that
+old or new versions lie in. A date whose last row moved away is left with an empty file. A row never replaces
 a version with a later ``version`` value, so the result does not depend on batch boundaries or
 order, and merging the same rows twice changes nothing.
 """
@@ -19,6 +19,8 @@ from txnflow.session import checkpoint_dir
 from txnflow.sources.tables import latest_versions
 
 PARTITION_COL = "event_date"
+# The name Spark gives to the partition of null values.
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -49,12 +51,18 @@ def merge_latest(
     keys = staged.select(key).distinct()
     # Dates holding older versions of the arriving keys: one small list of dates.
     old_dates = current.join(keys, key, "left_semi").select(PARTITION_COL)
-    dates = [r[0] for r in staged.select(PARTITION_COL).union(old_dates).distinct().collect()]
-    touched = current.where(F.col(PARTITION_COL).isin(dates)) if dates else current.limit(0)
+    dates = {r[0] for r in staged.select(PARTITION_COL).union(old_dates).distinct().collect()}
+    chosen = F.col(PARTITION_COL).isin([d for d in dates if d is not None])
+    touched = current.where(chosen | F.col(PARTITION_COL).isNull() if None in dates else chosen)
     merged = latest_versions(touched.select(*cols, PARTITION_COL).unionByName(staged), key, version)
     # Cut the lineage to the files about to be overwritten before writing over them.
     merged = merged.checkpoint(eager=True)
     merged.write.mode("overwrite").options(**writer_opts).partitionBy(PARTITION_COL).parquet(path)
+    # A partitioned write leaves alone the dates it has no rows for.
+    emptied = dates - {r[0] for r in merged.select(PARTITION_COL).distinct().collect()}
+    nothing = merged.drop(PARTITION_COL).limit(0)
+    for date in emptied:
+        nothing.write.mode("overwrite").parquet(f"{path}/{PARTITION_COL}={date or NO_DATE}")
 
 
 def batches_by(df: DataFrame, column: str, boundaries: Sequence) -> list[DataFrame]:
