@@ -3,6 +3,9 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from txnflow.streaming import jobs as J
 from txnflow.streaming.sources import transaction_stream
 
@@ -83,3 +86,41 @@ def test_late_event_merges_sessions(spark, scratch):
                          f"{scratch}/ev", f"{scratch}/s", f"{scratch}/ck").awaitTermination()
     got = sorted((r.session_start, r.session_end, r.txns, float(r.amount)) for r in J.read_sessions(spark, f"{scratch}/s").collect())
     assert got == [(t(10), t(10, 40), 3, 11.0), (t(15), t(15), 1, 4.0)]
+
+
+# Made up for the test: transaction 2 repeats 1, and 3 repeats 2; then 2 is sent again for another account, merchant and day.
+MOVED = [
+    [(i, 1, 9, t(10, i), t(10, i, 1), Decimal("5"), "PURCHASE", False) for i in (1, 2, 3)],
+    [(2, 7, 8, t(9, 0, 0, 2), t(9, 0, 1, 2), Decimal("5"), "PURCHASE", False)],
+]
+
+
+def test_resends_that_move_a_transaction(spark, scratch, monkeypatch):
+    monkeypatch.setattr("tests.test_streaming.WAVES", MOVED)
+    replay(spark, scratch, lambda s: J.start_repeat_alerts(s, f"{scratch}/ev", f"{scratch}/al", f"{scratch}/ck", threshold_s=90))
+    assert J.read_repeat_alerts(spark, f"{scratch}/al").count() == 0
+    stream = transaction_stream(spark, f"{scratch}/landing/*/*.parquet", spark.createDataFrame([], SCHEMA).schema, 1)
+    J.start_sessions(stream, f"{scratch}/ev2", f"{scratch}/s", f"{scratch}/ck2").awaitTermination()
+    sessions = sorted((r.account_id, r.session_start, r.txns) for r in J.read_sessions(spark, f"{scratch}/s").collect())
+    assert sessions == [(1, t(10, 1), 2), (7, t(9, d=2), 1)]
+    J.start_rolling_spend(stream, f"{scratch}/ev3", f"{scratch}/r", f"{scratch}/ck3").awaitTermination()
+    spend = {r.txn_id: (r.account_id, r.spend_1d) for r in J.read_rolling_spend(spark, f"{scratch}/r").collect()}
+    assert spend == {1: (1, 5), 3: (1, 10), 2: (7, 5)}
+
+
+def test_batch_repeated_after_its_merge(spark, scratch, monkeypatch):
+    """The job stops between the merge of a re-send and the update of the pairs, then starts again."""
+    first = [(1, 1, 9, t(10), t(10, 0, 1), Decimal("5"), "PURCHASE", False), (2, 1, 9, t(11), t(11, 0, 1), Decimal("5"), "REVERSAL", False)]
+    monkeypatch.setattr("tests.test_streaming.WAVES", [first])
+    start = lambda s: J.start_reversal_matching(s, f"{scratch}/ev", f"{scratch}/p", f"{scratch}/ck")
+    replay(spark, scratch, start)
+    assert J.read_reversal_pairs(spark, f"{scratch}/p").count() == 1
+    again = [(1, 1, 9, t(10), t(12), Decimal("6"), "PURCHASE", False)]
+    spark.createDataFrame(again, SCHEMA).coalesce(1).write.parquet(f"{scratch}/landing/later")
+    stream = transaction_stream(spark, f"{scratch}/landing/*/*.parquet", spark.createDataFrame([], SCHEMA).schema, 1)
+    with monkeypatch.context() as broken:
+        broken.setattr(J.V, "reversed_pairs", lambda df: 1 / 0)
+        with pytest.raises(StreamingQueryException):
+            start(stream).awaitTermination()
+    start(stream).awaitTermination()
+    assert J.read_reversal_pairs(spark, f"{scratch}/p").count() == 0

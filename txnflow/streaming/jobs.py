@@ -173,19 +173,28 @@ def read_dropped_late(spark: SparkSession, path: str) -> DataFrame:
 
 def _incremental(
     stream: DataFrame, events: str, checkpoint: str, available_now: bool,
-    on_batch: Callable[[DataFrame, DataFrame | None, DataFrame, int], None],
+    on_batch: Callable[[DataFrame, DataFrame, int], None],
 ) -> StreamingQuery:
     """Merge each micro-batch into the curated event table, then let ``on_batch`` recompute the
-    results of the keys the batch touches from the curated events."""
+    results that the batch changes from the curated events.
+
+    ``on_batch`` gets the arriving rows together with the stored versions of the same transactions,
+    since a new version may have left another account, merchant or time. Those versions are written
+    beside the stream's progress before the merge, so that a batch repeated after it still has them.
+    """
 
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         df = df.persist()
         try:
-            before = _read_or_none(spark, events)
-            before = before.checkpoint(eager=True) if before is not None else None
+            path = f"{checkpoint}/replaced/{batch_id}"
+            replaced, stored = _read_or_none(spark, path), _read_or_none(spark, events)
+            if replaced is None:
+                old = df.limit(0) if stored is None else stored.join(df.select("txn_id"), "txn_id", "left_semi").select(*df.columns)
+                old.write.mode("overwrite").parquet(path)
+                replaced = spark.read.parquet(path)
             merge_latest(spark, events, df)
-            on_batch(df, before, spark.read.parquet(events).drop("event_date"), batch_id)
+            on_batch(df.unionByName(replaced), spark.read.parquet(events).drop("event_date"), batch_id)
         finally:
             df.unpersist()
 
@@ -210,10 +219,10 @@ def start_sessions(
     """
     gap_us = duration_micros(gap)
 
-    def on_batch(df, before, ev, batch_id):
-        spark = df.sparkSession
+    def on_batch(changed, ev, batch_id):
+        spark = changed.sparkSession
         table_ = KeyedTable(spark, table, ["account_id", "session_start"])
-        span = df.groupBy("account_id").agg(F.min("txn_ts").alias("_lo"), F.max("txn_ts").alias("_hi"))
+        span = changed.groupBy("account_id").agg(F.min("txn_ts").alias("_lo"), F.max("txn_ts").alias("_hi"))
         old = table_.read(before_batch=batch_id)
         if old is not None:
             near = old.join(span, "account_id").where(
@@ -259,8 +268,8 @@ def start_repeat_alerts(
     pair = ["account_id", "merchant_id"]
     t_us = int(round(threshold_s * MICROS_PER_SECOND))
 
-    def on_batch(df, before, ev, batch_id):
-        span = df.groupBy(*pair).agg(
+    def on_batch(changed, ev, batch_id):
+        span = changed.groupBy(*pair).agg(
             (epoch_micros(F.min("txn_ts")) - F.lit(t_us)).alias("_from"),
             (epoch_micros(F.max("txn_ts")) + F.lit(t_us)).alias("_to"),
         )
@@ -273,7 +282,7 @@ def start_repeat_alerts(
         alerts = judged.where(R.repeat_condition(threshold_s)).select(
             "txn_id", "previous_txn_id", "account_id", "merchant_id", "amount", "gap_s"
         )
-        KeyedTable(df.sparkSession, table, ["txn_id"]).replace_keys(
+        KeyedTable(changed.sparkSession, table, ["txn_id"]).replace_keys(
             alerts, judged.select("txn_id"), ["txn_id"], batch_id
         )
 
@@ -290,15 +299,12 @@ def start_reversal_matching(stream: DataFrame, events: str, table: str, checkpoi
     """Reversal pairs of the keys a micro-batch touches (new rows' keys and the keys of the
     versions they replace) are recomputed, whichever side arrived first."""
 
-    def on_batch(df, before, ev, batch_id):
-        keys = df.select(*REVERSAL_KEY)
-        if before is not None:
-            keys = keys.unionByName(before.join(df.select("txn_id"), "txn_id", "left_semi").select(*REVERSAL_KEY))
-        touched = keys.distinct()
+    def on_batch(changed, ev, batch_id):
+        touched = changed.select(*REVERSAL_KEY).distinct()
         cond = [ev[k].eqNullSafe(touched[k]) for k in REVERSAL_KEY]
         scoped = ev.join(touched, cond, "left_semi")
         pairs = V.reversed_pairs(scoped).select("txn_id", "reversal_txn_id", *REVERSAL_KEY)
-        KeyedTable(df.sparkSession, table, ["txn_id", "reversal_txn_id"]).replace_keys(
+        KeyedTable(changed.sparkSession, table, ["txn_id", "reversal_txn_id"]).replace_keys(
             pairs, touched, REVERSAL_KEY, batch_id
         )
 
@@ -319,8 +325,8 @@ def start_rolling_spend(
     window further back for their frames."""
     width = duration_micros(window)
 
-    def on_batch(df, before, ev, batch_id):
-        since = df.groupBy("account_id").agg(F.min("txn_ts").alias("_from"))
+    def on_batch(changed, ev, batch_id):
+        since = changed.groupBy("account_id").agg(F.min("txn_ts").alias("_from"))
         scoped = ev.join(since, "account_id").where(
             epoch_micros("txn_ts") > epoch_micros("_from") - F.lit(width)
         )
@@ -330,7 +336,7 @@ def start_rolling_spend(
             F.col("_spend_sum").cast("decimal(28,2)").alias("spend_1d"),
             F.col("_spend_count").alias("count_1d"),
         )
-        KeyedTable(df.sparkSession, table, ["txn_id"]).upsert(fresh, batch_id)
+        KeyedTable(changed.sparkSession, table, ["txn_id"]).upsert(fresh, batch_id)
 
     return _incremental(stream, events, checkpoint, available_now, on_batch)
 
