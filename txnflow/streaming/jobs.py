@@ -102,8 +102,9 @@ def _on_time(lateness: str) -> Column:
 def _hourly_totals(stream: DataFrame, lateness: str) -> DataFrame:
     delay = f"{duration_micros(lateness) // MICROS_PER_SECOND + 3600} seconds"
     # Watermarks need a zone-aware timestamp: the window end read as UTC, so no DST shift applies.
+    # A row dated after its arrival would move the watermark past rows still to come.
     x = (
-        _hour_windows(stream)
+        _hour_windows(stream.where(F.col("txn_ts") <= F.col("ingest_ts")))
         .withColumn("_wm", F.timestamp_micros(epoch_micros("window_end")))
         .withWatermark("_wm", delay)
         .dropDuplicates(["txn_id", "_wm"])
@@ -121,7 +122,7 @@ def start_merchant_hourly(
     """Hourly (txn_ts) totals per merchant of transactions, money and frauds, kept current.
 
     A row counts only if it arrives by its window's end plus ``lateness``; a txn_id counts once,
-    by its first arrival. The watermark trails the latest window end by ``lateness`` plus one
+    by its first arrival. Rows dated after their arrival do not count. The watermark trails the latest window end by ``lateness`` plus one
     window, which is exactly when no row that could still count can arrive (the stream arrives
     in ingest order and an event never arrives before it happens), so the state of finished
     windows and delivered ids is dropped. Updated windows are upserted every micro-batch.
@@ -146,8 +147,10 @@ def start_finished_hourly(
 def start_dropped_late(
     stream: DataFrame, path: str, checkpoint: str, lateness: str = "1D", available_now: bool = True
 ) -> StreamingQuery:
-    """Rows that arrive too late to count, appended (exactly once) to a parquet table."""
-    late = _hour_windows(stream).where(~_on_time(lateness)).select(
+    """Rows that arrive too late to count or are dated after their arrival, appended (exactly once) to a parquet table."""
+    late = _hour_windows(stream).where(
+        ~_on_time(lateness) | (F.col("txn_ts") > F.col("ingest_ts"))
+    ).select(
         "txn_id", "merchant_id", "window_start", "window_end", "txn_ts", "ingest_ts"
     )
     return _run(late.writeStream.format("parquet").option("path", path).outputMode("append"), checkpoint, available_now)
