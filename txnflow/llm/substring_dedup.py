@@ -190,8 +190,13 @@ def repeated_spans(packed: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
             )
 
     named = packed.select("id", "key", "words").mapInArrow(name_anchors, "id long, key long, anchor long")
-    shared = named.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    wanted = named.join(shared.select("anchor"), "anchor").groupBy("id", "key").agg(F.collect_list("anchor").alias("anchors"))
+    # Both sides are the same rows, so the anchors are computed and shuffled once. None of them is null;
+    # saying so keeps the optimizer from adding that filter to one side only.
+    named = named.where("id is not null and key is not null and anchor is not null")
+    own, other = named.alias("own"), named.alias("other")
+    elsewhere = (F.col("own.id") != F.col("other.id")) | (F.col("own.key") != F.col("other.key"))
+    shared = own.join(other, (F.col("own.anchor") == F.col("other.anchor")) & elsewhere, "left_semi")
+    wanted = shared.groupBy("id", "key").agg(F.collect_list("anchor").alias("anchors"))
     # A left join, like the one that removes the words later: both then read the texts from one shuffle.
     passages = packed.join(wanted, ["id", "key"], "left").select("id", "key", "words", "anchors").mapInArrow(
         cut_passages, "anchor long, id long, key long, first long, passage binary"
