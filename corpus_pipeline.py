@@ -34,12 +34,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near duplicates keep the document with the smallest id.
 
-    Of rows that share an id one stays. Documents without an id cannot be told apart: they go when
-    one of them belongs to a group that has an id.
+    Documents are told apart by id and text, so different texts that share an id, or have none, are
+    judged each on its own. Of rows equal in both one stays.
     """
-    groups = simhash.near_duplicates(docs).where(~F.col("id").eqNullSafe(F.col("component_id")))
-    gone = groups.select(F.col("id").alias("gone_id")).distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti").dropDuplicates(["doc_id"])
+    firsts = simhash.first_of_near_duplicates(docs).select(
+        F.struct("id", "key").alias("first")
+    )
+    # One column holds both, so that the join and the removal of equal rows need one shuffle. Null ids in it are equal.
+    marked = docs.withColumn("document_", F.struct(F.col("doc_id").cast("long").alias("id"), text_key(F.col("text")).alias("key")))
+    return marked.join(firsts, F.col("document_") == F.col("first"), "left_semi").dropDuplicates(["document_"]).drop("document_")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,3 +1,5 @@
+from pyspark.sql import Row
+
 import corpus_pipeline
 from txnflow.llm.byte_bpe import load_encoding, read_ranks
 
@@ -35,3 +37,16 @@ def test_stages_keep_the_columns_and_take_an_empty_table(spark, scratch):
         out = stage(spark, docs, scratch)
         assert out.columns == docs.columns and out.count() == 0, name
     assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_near_duplicates_are_told_apart_by_id_and_text(spark, scratch):
+    # Made-up texts under repeated and missing ids.
+    texts = {name: " ".join(f"{name}{i}" for i in range(60)) for name in "abcdef"}
+    rows = [
+        (3, texts["b"]), (7, texts["b"].replace(" ", "\n")), (7, texts["a"]), (7, texts["c"]),
+        (None, texts["d"]), (None, texts["e"]), (None, texts["e"]), (None, texts["a"]), (9, texts["f"]), (9, texts["f"]),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, scratch).collect()
+    expected = [(3, "b"), (7, "a"), (7, "c"), (None, "d"), (None, "e"), (9, "f")]
+    assert sorted(map(str, kept)) == sorted(str(Row(doc_id=i, text=texts[name])) for i, name in expected)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.llm.components import connected_components
+from txnflow.llm.text import text_key
 from txnflow.session import materialize
 from txnflow.sources.tables import read_table
 
@@ -50,17 +51,24 @@ def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+    with_key: bool = False,
 ) -> DataFrame:
-    """``id, fp`` for every row of ``docs``."""
+    """``id, fp`` for every row of ``docs``, or ``id, key, fp`` with the hash of its text."""
+    own = {"id": F.col(id_col).cast("long")} | ({"key": text_key(F.col(text_col))} if with_key else {})
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fingerprint(text.as_py(), shingle_words) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], ["id", "fp"])
+            *kept, texts = batch.columns
+            found = [fingerprint(text.as_py(), shingle_words) for text in texts]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(found, pa.int64())], [*names, "fp"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInArrow(compute, "id long, fp long")
+    names = list(own)
+    rows = docs.select(*(column.alias(name) for name, column in own.items()), F.col(text_col).cast("binary").alias("text"))
+    return rows.mapInArrow(compute, ", ".join(f"{name} long" for name in [*names, "fp"]))
 
 
 def _free_bits(chosen: tuple[int, ...]) -> list[int]:
@@ -154,6 +162,14 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return lists.mapInArrow(link, "a long, b long")
 
 
+def _with_roots(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """``fp, first, root``: the different fingerprints with the smallest one of their group."""
+    roots = connected_components(near_links(distinct, max_bits))
+    return distinct.join(roots, distinct["fp"] == roots["node"], "left").select(
+        "fp", "first", F.coalesce("root", "fp").alias("root")
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -169,14 +185,30 @@ def near_duplicates(
     """
     marked = materialize(fingerprints(docs, id_col, text_col, shingle_words))
     distinct = marked.groupBy("fp").agg(F.min("id").alias("first"))
-    roots = connected_components(near_links(distinct, max_bits))
-    placed = distinct.join(roots, distinct["fp"] == roots["node"], "left").select(
-        "fp", "first", F.coalesce("root", "fp").alias("root")
-    )
+    placed = _with_roots(distinct, max_bits)
     lowest = placed.groupBy("root").agg(F.min("first").alias("component_id"))
     return marked.join(placed.join(lowest, "root").select("fp", "component_id"), "fp").select("id", "fp", "component_id")
 
 
+def first_of_near_duplicates(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+    max_bits: int = MAX_BITS,
+) -> DataFrame:
+    """``id, key``: one document of every group of near duplicates, told by its id and the hash of its text.
+
+    It is the one with the smallest id, a null id only where the group has no other. Of different
+    texts that share this id, the one with the smallest hash is taken.
+    """
+    marked = materialize(fingerprints(docs, id_col, text_col, shingle_words, with_key=True))
+    document = F.struct(F.col("id").isNull().alias("no_id"), "id", "key")
+    distinct = marked.groupBy("fp").agg(F.min(document).alias("first"))
+    firsts = _with_roots(distinct, max_bits).groupBy("root").agg(F.min("first").alias("first"))
+    return firsts.select("first.id", "first.key")
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near duplicates it belongs to."""
     return near_duplicates(read_table(spark, folder, "documents")).select(
