@@ -1,3 +1,5 @@
+import textwrap
+
 from tests.llm.samples import odd_documents, odd_texts
 from txnflow.llm.licenses import ISC_TEXT, MIT_TEXT, find_licenses
 
@@ -27,3 +29,19 @@ def test_odd_rows_and_own_texts(spark):
     known = {"Z-own": ["Two; WORDS"], "A-own": ["two words"]}
     assert result(odd_documents(spark, texts), known=known)[4] == ("A-own", ["A-own"])
     assert result(odd_documents(spark, [])) == {}
+
+
+ISC_AS_PUBLISHED = """Copyright Someone Else
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+""" + ISC_TEXT.partition("all copies.")[2]
+
+
+def test_only_copyright_statements_are_left_out(spark):
+    body = MIT_TEXT.partition("\n")[2]
+    heads = ["Copyright 2020 Someone", "(c) 2020 Someone", "Copyright © Someone", "COPYRIGHT (C) 2020 SOMEONE\nAll rights reserved."]
+    texts = [ISC_AS_PUBLISHED, *(f"{head}\n{body}" for head in heads), *(textwrap.fill(body, width) for width in range(40, 90))]
+    found = result(odd_documents(spark, texts))
+    assert [found[i][0] for i in range(len(texts))] == ["ISC"] + ["MIT"] * (len(texts) - 1)

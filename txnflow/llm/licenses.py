@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,10 +49,22 @@ KNOWN_TEXTS = {
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
 }
 
+# A line that states a copyright: a sign, year or placeholder after the word, or the name of a holder.
+# Wrapped sentences also begin lines with "copyright notice" or "COPYRIGHT HOLDERS"; those stay.
+COPYRIGHT_LINE = (
+    r"(?im)^[^\p{L}\p{N}©\n]*(?:©|\(c\)[ \t]*\d|copyright[ \t:,]*(?:©|\(c\)|\d|[\[<{])"
+    r"|(?-i:Copyright[ \t]+(?!Notice|Holder|Owner|Licen[sc]e|Law)(?:by[ \t]+|the[ \t]+)?\p{Lu})"
+    r"|all rights reserved[^\p{L}\p{N}\n]*$)[^\n]*$"
+)
+# Every such line holds one of these; other texts are spared the search.
+COPYRIGHT_MARKS = ("copyright", "©", "(c)", "all rights reserved")
+
 
 def normal_form(text: Column) -> Column:
     """``text`` in lower case without copyright lines and punctuation, its spellings made alike."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(copyright\b|\(c\)|©)[^\n]*$", " ")
+    lowered = F.lower(text)
+    stated = reduce(or_, (lowered.contains(mark) for mark in COPYRIGHT_MARKS))
+    plain = F.when(stated, F.lower(F.regexp_replace(text, COPYRIGHT_LINE, " "))).otherwise(lowered)
     plain = F.btrim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
     words = F.split(plain, " ")
     alike = F.create_map(*(F.lit(x) for pair in SPELLINGS.items() for x in pair))
