@@ -1,6 +1,8 @@
 import textwrap
+from pathlib import Path
 
 from tests.llm.samples import odd_documents, odd_texts
+from txnflow.llm import licenses
 from txnflow.llm.licenses import ISC_TEXT, MIT_TEXT, find_licenses
 
 
@@ -45,3 +47,14 @@ def test_only_copyright_statements_are_left_out(spark):
     texts = [ISC_AS_PUBLISHED, *(f"{head}\n{body}" for head in heads), *(textwrap.fill(body, width) for width in range(40, 90))]
     found = result(odd_documents(spark, texts))
     assert [found[i][0] for i in range(len(texts))] == ["ISC"] + ["MIT"] * (len(texts) - 1)
+
+
+def test_published_texts_and_headers(spark):
+    files = sorted(Path(licenses.__file__).with_name("license_texts").glob("*.txt"))
+    names = [file.stem.partition("_")[0] for file in files]
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause"} <= set(names)
+    texts = [file.read_text().replace("[yyyy] [name of copyright owner]", "2020 Someone") for file in files]
+    bsd = Path(licenses.__file__).with_name("license_texts").joinpath("BSD-3-Clause.txt").read_text()
+    texts.append("BSD 3-Clause License\n\nCopyright (c) 2020, Someone\nAll rights reserved.\n\n" + " ".join(bsd.split()))
+    found = result(odd_documents(spark, texts))
+    assert [found[i][0] for i in range(len(texts))] == [*names, "BSD-3-Clause"]

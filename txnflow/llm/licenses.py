@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from importlib import resources
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,8 +33,17 @@ ISC_TEXT = """ISC License
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
 THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
-# Public licence texts and the notices that stand for a licence, by SPDX identifier.
-KNOWN_TEXTS = {
+# Headings that may stand above a text.
+TITLES = {
+    "MIT": ("The MIT License", "The MIT License (MIT)"),
+    "ISC": ("The ISC License",),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License'),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License'),
+    "Zlib": ("zlib License", "The zlib License"),
+}
+
+# Short texts and the notices that stand for a licence, by SPDX identifier.
+NOTICES = {
     "MIT": (MIT_TEXT, MIT_TEXT.partition("\n")[2], "Released under the MIT License.", "Licensed under the MIT License."),
     "ISC": (ISC_TEXT, ISC_TEXT.partition("\n")[2], "Licensed under the ISC License."),
     "Apache-2.0": (
@@ -49,6 +59,18 @@ KNOWN_TEXTS = {
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
 }
 
+
+def published_texts() -> dict[str, list[str]]:
+    """The texts and standard headers in ``license_texts``, by the identifier before ``_`` in the file name."""
+    found: dict[str, list[str]] = {"MIT": [MIT_TEXT.partition("\n")[2]], "ISC": [ISC_TEXT.partition("\n")[2]]}
+    for file in resources.files("txnflow.llm").joinpath("license_texts").iterdir():
+        found.setdefault(file.name.removesuffix(".txt").partition("_")[0], []).append(file.read_text("utf-8"))
+    return {name: texts + [f"{title}\n{text}" for title in TITLES.get(name, ()) for text in texts] for name, texts in found.items()}
+
+
+PUBLISHED = published_texts()
+KNOWN_TEXTS = {name: (*NOTICES.get(name, ()), *PUBLISHED.get(name, ())) for name in sorted({*NOTICES, *PUBLISHED})}
+
 # A line that states a copyright: a sign, year or placeholder after the word, or the name of a holder.
 # Wrapped sentences also begin lines with "copyright notice" or "COPYRIGHT HOLDERS"; those stay.
 COPYRIGHT_LINE = (
@@ -65,6 +87,7 @@ def normal_form(text: Column) -> Column:
     lowered = F.lower(text)
     stated = reduce(or_, (lowered.contains(mark) for mark in COPYRIGHT_MARKS))
     plain = F.when(stated, F.lower(F.regexp_replace(text, COPYRIGHT_LINE, " "))).otherwise(lowered)
+    plain = F.replace(plain, F.lit("https:"), F.lit("http:"))
     plain = F.btrim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
     words = F.split(plain, " ")
     alike = F.create_map(*(F.lit(x) for pair in SPELLINGS.items() for x in pair))
