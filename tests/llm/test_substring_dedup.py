@@ -72,3 +72,16 @@ def test_word_codes_depend_on_the_word_alone():
     again = word_codes(("\n" + "\r\n ".join(words[i] for i in shuffled) + " ").encode())
     assert (again == codes[shuffled]).all()
     assert not len(word_codes(b"")) and not len(word_codes(b" \n "))
+
+
+def test_words_that_agree_in_half_of_their_hash_are_different(spark):
+    # Among 300,000 made-up words some pairs have equal low halves of their hashes.
+    words = [f"n{i}" for i in range(300_000)]
+    low = word_codes(" ".join(words).encode()) & np.uint64(0xFFFFFFFF)
+    order = np.argsort(low, kind="stable")
+    at = np.flatnonzero(low[order][1:] == low[order][:-1])
+    pairs = [(words[order[i]], words[order[i + 1]]) for i in at]
+    assert pairs
+    template = [f"t{i}" for i in range(12)]
+    texts = [" ".join([*template[:6], word, *template[6:]]) for pair in pairs for word in pair]
+    assert result(odd_documents(spark, texts)) == expected(texts)

@@ -94,15 +94,15 @@ def anchors(codes: np.ndarray, window: int = WINDOW_WORDS) -> tuple[np.ndarray,
 
 
 def _shard_matches(contents: list[bytes], ids: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``row, start, end`` for runs of windows in ``contents`` (32-bit word codes) that also occur in a
+    """``row, start, end`` for runs of windows in ``contents`` (64-bit word codes) that also occur in a
     row with a smaller id; ``end`` is one past the last word."""
     known: dict[bytes, int] = {}
     which = np.fromiter((known.setdefault(c, len(known)) for c in contents), dtype=np.int64, count=len(contents))
     first = np.full(len(known), np.iinfo(np.int64).max)
     np.minimum.at(first, which, ids)
     # A separator, the lowest symbol, follows every distinct passage.
-    sizes = np.fromiter((len(c) // 4 for c in known), dtype=np.int64, count=len(known))
-    symbols, numbered = np.unique(np.frombuffer(b"".join(known), dtype="<u4"), return_inverse=True)
+    sizes = np.fromiter((len(c) // 8 for c in known), dtype=np.int64, count=len(known))
+    symbols, numbered = np.unique(np.frombuffer(b"".join(known), dtype="<u8"), return_inverse=True)
     owner = np.repeat(np.arange(len(known)), sizes + 1)
     begins = np.cumsum(sizes + 1) - sizes - 1
     text = np.zeros(len(owner), dtype=np.int64)
@@ -150,8 +150,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def repeated_spans(packed: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``id, key, start, end``: stretches of words made of windows that a document with a smaller id holds.
 
-    ``packed`` comes from :func:`pack_documents`. Words are compared by 32 bits of hash inside
-    passages whose 64-bit anchors agree.
+    ``packed`` comes from :func:`pack_documents`. Words are compared by their 64-bit hashes.
     """
 
     def name_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,8 +170,8 @@ def repeated_spans(packed: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                 codes = word_codes(reader.decompress(text))
                 anchor, first, last = anchors(codes, window)
                 chosen = np.flatnonzero(np.isin(anchor, wanted.values.to_numpy()))
-                data = (codes & np.uint64(0xFFFFFFFF)).astype("<u4").tobytes()
-                parts = [data[4 * first[i] : 4 * (last[i] + window)] for i in chosen]
+                data = codes.astype("<u8").tobytes()
+                parts = [data[8 * first[i] : 8 * (last[i] + window)] for i in chosen]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(anchor[chosen]), pa.array(np.full(len(chosen), doc_id)), pa.array(np.full(len(chosen), key)),
