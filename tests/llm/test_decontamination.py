@@ -51,6 +51,17 @@ def test_phrases_in_several_blocks_and_near_matches(spark):
     assert phrase_matches(docs, phrases, per_block=1).where("start is null").count() == 3
 
 
+def test_reordered_phrases_at_the_edges_of_a_document(spark):
+    words = "one two three four five six seven eight nine ten".split()
+    # "ten" is the rarest word; it moves to the front, one place early, and to the middle.
+    texts = [["ten", *words[:9]], [*words[:8], "ten", "nine"], [*words[:4], "ten", *words[4:9]], words[:9], *[words[:9]] * 3]
+    docs = odd_documents(spark, [" ".join(text) for text in texts])
+    phrases = phrases_of(spark.createDataFrame([(1, " ".join(words))], ITEM_SCHEMA))
+    found = phrase_matches(docs, phrases, slack=1).where("start is not null").collect()
+    assert {r.id for r in found} == {0, 1, 2}
+    assert all(not r.exact and 0 <= r.start < r.end <= r.n_words for r in found)
+
+
 def test_empty_tables(spark):
     assert result(spark, odd_documents(spark, []), [(1, "a b")]) == {}
     assert result(spark, odd_documents(spark, ["a b"]), []) == {0: (2, 0, [])}

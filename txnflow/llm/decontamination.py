@@ -63,7 +63,8 @@ def phrase_matches(
     Returns ``id, key, n_words, start, end, exact, items``; ``start`` is the 0-based first word and
     ``end`` one past the last. Every document also has one row with null ``start``, from the same
     pass over its text. With ``slack`` above zero, places where all words of the phrase stand in any
-    order within ``slack`` words of its extent are returned too, as ``exact = false``.
+    order in a stretch ``2 * slack`` words longer than the phrase are returned too, as ``exact = false``;
+    ``start`` and ``end`` then follow from the phrase's rarest word and stay inside the document.
     """
     phrases = materialize(phrases)
     blocks = max(1, -(-phrases.count() // per_block))
@@ -87,19 +88,23 @@ def phrase_matches(
             )
             wanted = wanted.unionByName(marker)
         start, size = F.col("place") - F.col("offset"), F.size("phrase")
-        exact = F.slice("words", start + 1, size) == F.col("phrase")
-        fits = exact if not slack else exact | _all_near(start, size, slack)
+        # A reordered phrase may begin before the document does; the empty string in front equals no phrase.
+        exact = F.slice("words", (F.greatest(start, F.lit(0)) if slack else start) + 1, size) == F.col("phrase")
+        fits = exact | _all_near(size, slack) if slack else (start > 0) & exact
         hits = postings.join(
-            F.broadcast(wanted), (F.col("posted") == F.col("word")) & ((F.col("posted") == "") | ((start > 0) & fits))
+            F.broadcast(wanted), (F.col("posted") == F.col("word")) & ((F.col("posted") == "") | fits)
         )
+        first, end = start - 1, start - 1 + size
+        if slack:
+            first, end = F.greatest(first, F.lit(0)), F.least(end, F.size("words") - 1)
         real = F.col("posted") != ""
         found.append(
             hits.select(
                 "id",
                 "key",
                 (F.size("words") - 1).cast("long").alias("n_words"),
-                F.when(real, start - 1).alias("start"),
-                F.when(real, start - 1 + size).alias("end"),
+                F.when(real, first).alias("start"),
+                F.when(real, end).alias("end"),
                 F.when(real, exact if slack else F.lit(True)).alias("exact"),
                 "items",
             )
@@ -107,9 +112,11 @@ def phrase_matches(
     return reduce(DataFrame.unionByName, found)
 
 
-def _all_near(start: Column, size: Column, slack: int) -> Column:
-    first = F.greatest(start - slack, F.lit(1))
-    return F.size(F.array_except("phrase", F.slice("words", first + 1, start + size + slack - first))) == 0
+def _all_near(size: Column, slack: int) -> Column:
+    """Whether any stretch around the posted word holds all words of the phrase."""
+    width = size + 2 * slack
+    begins = F.sequence(F.greatest(F.col("place") - width + 1, F.lit(1)), F.greatest("place", F.lit(1)))
+    return F.exists(begins, lambda at: F.size(F.array_except("phrase", F.slice("words", at + 1, width))) == 0)
 
 
 def contamination(
