@@ -3,7 +3,7 @@ import hashlib
 import pytest
 from pyspark.errors import PySparkException
 
-from txnflow.llm.warc import page_payloads, read_archive, write_archive
+from txnflow.llm.warc import archived_pages, page_payloads, read_archive, write_archive
 
 # Made-up pages: equal long payloads, equal short ones, null and empty fields, a null and a repeated id.
 LONG = "<p>é page</p>" * 20
@@ -50,3 +50,10 @@ def test_damaged_and_missing_payloads_end_the_read(spark, scratch):
 def test_empty_table(spark, scratch):
     write_archive(pages(spark, []), f"{scratch}/archive")
     assert read_archive(spark, f"{scratch}/archive").count() == 0 and page_payloads(pages(spark, [])).count() == 0
+
+
+def test_every_listed_record_is_rebuilt(spark, scratch):
+    pages(spark).drop("digest").write.parquet(f"{scratch}/pages.parquet")
+    write_archive(pages(spark), f"{scratch}/archive")
+    whole = [hashlib.sha256(r.record).hexdigest() for r in read_archive(spark, f"{scratch}/archive").collect()]
+    assert sorted(r.record_sha256 for r in archived_pages(spark, scratch).collect()) == sorted(whole)

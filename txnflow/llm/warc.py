@@ -117,7 +117,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages, read the archive back and list every record with the digest of its payload."""
+    """Archive all pages, read the archive back and list every record with the digests of its payload and of itself."""
     path = work_path(spark, "web-archive")
     write_archive(read_table(spark, folder, "pages"), path)
-    return read_archive(spark, path).drop("payload", "record")
+    return read_archive(spark, path).withColumn("record_sha256", F.sha2("record", 256)).drop("payload", "record")
