@@ -4,12 +4,12 @@ Each document becomes the set of its three-word shingles; documents with equal s
 only classes are compared. Classes meet in a bucket when four MinHash values of one of 24 bands agree, so
 two sets whose similarity just reaches 0.85 are missed with a probability of 2e-8.
 
-An odd sketch folds a set's MinHash samples (the lowest hash in each of 1024 ranges) into a bitmap of
+An odd sketch folds a set's MinHash samples (the lowest hash in each of 2048 ranges) into a bitmap of
 parities. Equal samples cancel in the XOR of two sketches, so its bit count tells how many samples differ
-and estimates high similarities to within about 0.01. Pairs that pass are confirmed on the full sets.
+and estimates high similarities to within 0.01 or less. Pairs that pass are confirmed on the full sets.
 
 A bucket may hold millions of near copies, so its pairs are never listed. First each bucket is dealt into
-slots of a few classes and only the surest pairs within a slot are confirmed; this joins nearly all that
+slots of a few classes and pairs within a slot that look similar are confirmed; this joins nearly all that
 belongs together. Then only classes outside their bucket's main group are compared with the others in it.
 """
 
@@ -30,11 +30,11 @@ from txnflow.sources.tables import read_table
 SHINGLE_WORDS = 3
 MIN_PERCENT = 85
 BANDS, BAND_VALUES = 24, 4
-SAMPLES, SKETCH_BITS = 1024, 1024
+SAMPLES, SKETCH_BITS = 2048, 2048
 SKETCH = [f"s{i}" for i in range(SKETCH_BITS // 64)]
 SLOT_CLASSES = 8
-# How far an estimate may lie from the limit: above it for sure pairs, below it for possible ones.
-SURE, POSSIBLE = 0.02, -0.04
+# How far an estimate may lie below the true similarity: for small sets, and what large ones add.
+DEVIATION, LARGE_DEVIATION = 0.025, 0.025
 SET_BLOCK = 1 << 10
 
 _random = np.random.default_rng(85)
@@ -101,8 +101,8 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, shingle_words: int)
     return rows.mapInArrow(compute, "id long, n long, set_key binary, samples long, bands array<long>, sketch array<long>")
 
 
-def _estimate_reaches(margin: float, min_percent: int) -> Column:
-    """Whether the sketches of rows ``a`` and ``b`` put their similarity above the limit plus ``margin``.
+def _looks_similar(min_percent: int, deviations: int) -> Column:
+    """Whether the sketches of rows ``a`` and ``b`` put their similarity above the limit less ``deviations``.
 
     Sets larger than the number of ranges lose samples, small ones hardly any; ``filled`` is the share of
     ranges that a set of some size reaches, which gives the samples to expect from the union.
@@ -114,7 +114,8 @@ def _estimate_reaches(margin: float, min_percent: int) -> Column:
     samples, (n_a, n_b) = F.col("a.samples") + F.col("b.samples"), (F.col("a.n"), F.col("b.n"))
     union = samples * filled((n_a + n_b) / (1 + limit)) / (filled(n_a) + filled(n_b))
     sizes = 100 * F.least(n_a, n_b) >= min_percent * F.greatest(n_a, n_b)
-    return sizes & ((samples - changed) / 2 >= (limit + margin) * union)
+    least = limit - deviations * (DEVIATION + LARGE_DEVIATION * filled(F.least(n_a, n_b)))
+    return sizes & ((samples - changed) / 2 >= least * union)
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
@@ -146,28 +147,26 @@ def similar_classes(docs: DataFrame, classes: DataFrame, id_col: str, text_col:
     """``node, root``: the classes that are linked to others, with the smallest class of their component."""
     posted = classes.select("node", F.explode("bands").alias("bucket"))
     crowded = posted.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    slot = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("size") / SLOT_CLASSES))
+    members = materialize(posted.join(crowded, "bucket").select("bucket", "node", slot.alias("slot")))
     sketches = classes.select("node", "n", "samples", *(F.get("sketch", F.lit(i)).alias(s) for i, s in enumerate(SKETCH)))
-    members = materialize(posted.join(crowded, "bucket").join(sketches, "node"))
     wanted = classes.select("node", "id", "set_key").join(members.select("node").distinct(), "node", "left_semi")
     sets = materialize(_full_sets(docs, wanted, id_col, text_col, shingle_words))
 
-    slots = F.ceil(F.col("size") / SLOT_CLASSES)
-    dealt = members.withColumn("slot", F.pmod(F.xxhash64("node", "bucket"), slots))
+    dealt = members.join(sketches, "node")
     met = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.slot") == F.col("b.slot")) & (F.col("a.node") < F.col("b.node"))
-    sure = dealt.alias("a").join(dealt.alias("b"), met & _estimate_reaches(SURE, min_percent))
-    links = materialize(_confirmed(sure.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")), sets, min_percent))
+    near = dealt.alias("a").join(dealt.alias("b"), met & _looks_similar(min_percent, 0))
+    links = materialize(_confirmed(near.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")), sets, min_percent))
 
     roots = connected_components(links).withColumnRenamed("node", "linked")
-    placed = materialize(
-        members.join(roots, F.col("node") == F.col("linked"), "left").withColumn("root", F.coalesce("root", "node")).drop("linked")
-    )
+    placed = members.join(roots, F.col("node") == F.col("linked"), "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
     groups = placed.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("held"))
     main = groups.groupBy("bucket").agg(F.max_by("root", F.struct("held", "root")).alias("main"), F.count(F.lit(1)).alias("groups"))
-    mixed = placed.join(main.where("groups > 1").select("bucket", "main"), "bucket")
+    mixed = placed.join(main.where("groups > 1").select("bucket", "main"), "bucket").join(sketches, "node")
     # Pairs with the main group appear once, from the other side; pairs outside it once, from the smaller class.
     apart = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.root") != F.col("b.root"))
     once = (F.col("b.root") == F.col("b.main")) | (F.col("a.node") < F.col("b.node"))
-    left = mixed.where("root <> main").alias("a").join(mixed.alias("b"), apart & once & _estimate_reaches(POSSIBLE, min_percent))
+    left = mixed.where("root <> main").alias("a").join(mixed.alias("b"), apart & once & _looks_similar(min_percent, 1))
     pair = (F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
     return connected_components(links.unionByName(_confirmed(left.select(*pair), sets, min_percent)))
 
