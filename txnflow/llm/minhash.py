@@ -149,7 +149,8 @@ def similar_classes(docs: DataFrame, classes: DataFrame, id_col: str, text_col:
     crowded = posted.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     slot = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("size") / SLOT_CLASSES))
     members = materialize(posted.join(crowded, "bucket").select("bucket", "node", slot.alias("slot")))
-    sketches = classes.select("node", "n", "samples", *(F.get("sketch", F.lit(i)).alias(s) for i, s in enumerate(SKETCH)))
+    sketch = [F.get("sketch", F.lit(i)).alias(name) for i, name in enumerate(SKETCH)]
+    sketches = classes.select("node", "n", "samples", *sketch)
     wanted = classes.select("node", "id", "set_key").join(members.select("node").distinct(), "node", "left_semi")
     sets = materialize(_full_sets(docs, wanted, id_col, text_col, shingle_words))
 
@@ -162,11 +163,14 @@ def similar_classes(docs: DataFrame, classes: DataFrame, id_col: str, text_col:
     placed = members.join(roots, F.col("node") == F.col("linked"), "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
     groups = placed.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("held"))
     main = groups.groupBy("bucket").agg(F.max_by("root", F.struct("held", "root")).alias("main"), F.count(F.lit(1)).alias("groups"))
-    mixed = placed.join(main.where("groups > 1").select("bucket", "main"), "bucket").join(sketches, "node")
-    # Pairs with the main group appear once, from the other side; pairs outside it once, from the smaller class.
+    mixed = placed.join(main.where("groups > 1").select("bucket", "main"), "bucket")
+    mixed = mixed.join(classes.select("node", "n", "samples", "bands", *sketch), "node")
+    # Pairs with the main group appear once, from the other side; pairs outside it once, from the smaller class;
+    # of all buckets that two classes share, only the first counts.
     apart = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.root") != F.col("b.root"))
     once = (F.col("b.root") == F.col("b.main")) | (F.col("a.node") < F.col("b.node"))
-    left = mixed.where("root <> main").alias("a").join(mixed.alias("b"), apart & once & _looks_similar(min_percent, 1))
+    first = F.get(F.array_intersect("a.bands", "b.bands"), F.lit(0)) == F.col("a.bucket")
+    left = mixed.where("root <> main").alias("a").join(mixed.alias("b"), apart & once & _looks_similar(min_percent, 1) & first)
     pair = (F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
     return connected_components(links.unionByName(_confirmed(left.select(*pair), sets, min_percent)))
 
