@@ -5,8 +5,8 @@ length. All suffixes that share their first two words are routed to one group. T
 splits them by one word at a time into smaller, equal and greater; the size of an equal part is the count of
 the phrase read so far. Parts too small to hold a frequent phrase are abandoned without being sorted.
 
-Each task first adds up equal suffixes of about a million words and packs them by group, so a phrase that
-fills the corpus reaches its group as one counted suffix from each million words.
+Each task first adds up equal suffixes of about half a million words and packs them by group, so a phrase that
+fills the corpus reaches its group as one counted suffix from each half million words.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,8 +31,8 @@ MIN_COUNT = 10
 COVERED_PERCENT = 50
 TOP = 2000
 SCALE = 1_000_000
-BLOCK_WORDS = 1 << 20
-GROUP_BYTES = 32 << 20
+BLOCK_WORDS = 1 << 19
+GROUP_BYTES = 8 << 20
 SMALL_PART = 1024
 # Phrases do not reach across these; they all become END, which is then no part of any word.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -157,15 +158,15 @@ def phrase_counts(
         whole = pa.concat_tables(parts).unify_dictionaries()
         words = [whole.column(i) for i in range(max_words)]
         columns = [np.concatenate([chunk.indices.to_numpy() for chunk in column.chunks]) for column in words]
-        names = [column.chunk(0).dictionary.to_pylist() for column in words]
+        names = [column.chunk(0).dictionary for column in words]
         counts = whole.column("count").to_numpy()
-        ends = [names[i].index(END) if END in names[i] else -1 for i in range(max_words)]
+        ends = [pc.index(known, pa.scalar(END, pa.binary())).as_py() for known in names]
         phrases, found = [None], [int(counts[columns[1] == ends[1]].sum())]
         for suffix, depth, total in frequent_parts(columns, counts, min_count):
             codes = [column[suffix] for column in columns[:depth]]
             alone = depth == 2 and codes[1] == ends[1]
             if alone or depth > 1 and codes[-1] != ends[depth - 1]:
-                phrases.append(b" ".join(names[i][code] for i, code in enumerate(codes[: 1 if alone else depth])))
+                phrases.append(b" ".join(names[i][int(code)].as_py() for i, code in enumerate(codes[: 1 if alone else depth])))
                 found.append(total)
         lang = pa.array([table.column("lang")[0].as_py()] * len(found), pa.string())
         return pa.table([lang, pa.array(phrases, pa.binary()), pa.array(found, pa.int64())], ["lang", "phrase", "count"])
