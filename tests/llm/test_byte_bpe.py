@@ -3,7 +3,7 @@ import random
 import pytest
 
 from tests.llm.samples import odd_documents, odd_texts
-from txnflow.llm.byte_bpe import decode, decode_documents, encode, encode_documents, load_encoding, read_ranks
+from txnflow.llm.byte_bpe import decode, decode_documents, encode, encode_documents, encode_text, load_encoding, read_ranks
 
 
 @pytest.mark.parametrize("leaf", [1, 5, 64])
@@ -30,3 +30,13 @@ def test_documents_round_trip(spark):
 
 def test_empty_table(spark):
     assert encode_documents(odd_documents(spark, []), read_ranks()).count() == 0
+
+
+def test_long_blanks_are_encoded_like_any_text():
+    ranks = read_ranks()
+    encoding = load_encoding(ranks)
+    for blank in (" " * 30_000, " \n\t" * 10_000, "\x1c" * 12_000 + " " * 12_000):
+        for text in (f"a{blank}b", f"{blank}1{blank}", f"x. {blank}\n", f"{blank}\r\n!"):
+            assert encode_text(text, ranks, leaf=64).tolist() == encoding.encode_ordinary(text)
+    text = "a" + " " * 1_000_000 + "b"
+    assert encoding.decode(encode_text(text, ranks).tolist()) == text

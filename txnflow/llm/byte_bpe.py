@@ -5,12 +5,16 @@ the window grows on either side until it reaches a place where a space follows a
 no white space. No piece of the split pattern crosses such a place, and how the text on one side is
 cut into pieces does not depend on the other side, so the ids outside the window stand. Decoding
 joins the bytes of the halves in the same tree.
+
+A long run of white space is one piece of the split pattern (all but its last character, where a word
+follows) and is encoded as such, because the pattern's own search through it overflows.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,14 +30,16 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 # The pattern that the rank files are made for.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_CHARS = 1 << 14
+# Python counts four control characters as white space that the split pattern does not.
+LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 ROWS_PER_BATCH = 500
 
 
-@lru_cache(maxsize=2)
-def load_encoding(ranks: bytes) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def load_encoding(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """The encoding of a rank file's content, built once in each process."""
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=table, special_tokens={})
 
 
 def _last_cut(text: str) -> int:
@@ -65,6 +71,18 @@ def encode(text: str, encoding: tiktoken.Encoding, leaf: int = LEAF_CHARS) -> np
     return np.concatenate([a[:stable_a], np.array(encoding.encode_ordinary(tail + head), dtype=np.int32), b[stable_b:]])
 
 
+def encode_text(text: str, ranks: bytes, leaf: int = LEAF_CHARS) -> np.ndarray:
+    """The ids of ``text``; long runs of white space are pieces of their own and stay out of the tree."""
+    encoding, parts, at = load_encoding(ranks), [], 0
+    for run in LONG_BLANK.finditer(text):
+        # The last blank belongs to the word after it, if there is one.
+        stop = run.end() - (run.end() < len(text))
+        blank = load_encoding(ranks, r"\s+").encode_ordinary(text[run.start() : stop])
+        parts += [encode(text[at : run.start()], encoding, leaf), np.array(blank, dtype=np.int32)]
+        at = stop
+    return np.concatenate([*parts, encode(text[at:], encoding, leaf)])
+
+
 def decode(ids: np.ndarray, encoding: tiktoken.Encoding, leaf: int = LEAF_CHARS) -> bytes:
     """The bytes that ``ids`` stand for."""
     if len(ids) <= max(leaf, 1):
@@ -80,11 +98,10 @@ def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(ranks)
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_PER_BATCH):
                 part = batch.slice(start, ROWS_PER_BATCH)
-                found = [encode(text.as_py() or "", encoding) for text in part.column(1)]
+                found = [encode_text(text.as_py() or "", ranks) for text in part.column(1)]
                 ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))], ["id", "ids"]
