@@ -6,7 +6,7 @@ from txnflow.llm.token_store import read_document, read_tokenizer, read_tokens,
 
 
 def test_round_trip(spark, scratch):
-    texts = [*odd_texts(), "<|endoftext|> inside<|startoftext|>text", "é ́x ΑΣ ΑΣ. ß q", "\tDon't  STOP\n'll"] * 8
+    texts = [*odd_texts(), "<|endoftext|> inside<|startoftext|>text", "é ́x ΑΣ ΑΣ. ß q", "\tDon't  STOP\n'll", "Ά\u0345 İ\u0301 İ\u0327x."] * 8
     write_tokens(odd_documents(spark, texts), f"{scratch}/store", definition := read_tokenizer())
     rows = sorted(read_tokens(spark, f"{scratch}/store").collect(), key=lambda r: r.doc_id)
     tokenizer, start = Tokenizer.from_str(definition), 0

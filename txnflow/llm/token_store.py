@@ -2,8 +2,8 @@
 
 The store is a folder of two tables. ``dictionary`` has one row: the dictionary and its SHA-256.
 ``blocks`` has rows of up to some thousand documents in ascending id order: their compressed ids one
-after another in ``data``, with the ids, token counts and byte offsets of each, and the hash of the
-dictionary they need. One short document is read by its offset without touching its neighbours.
+after another in ``data``, with the ids, token counts and byte offsets of each, the number of ids before
+them in their shard, and the hash of the dictionary they need. One short document is read by its offset without touching its neighbours.
 Spark writes and commits the tables, so the store may lie in any file system that Spark reaches.
 """
 
@@ -41,7 +41,7 @@ CACHED_WORDS = 800_000
 WORDS_PER_CALL = 2000
 SINGLE_STOP = re.compile(r"[.,](?<=[^\W_].)(?= )")
 BLOCK_SCHEMA = (
-    "shard int, block int, first_id long, last_id long, doc_ids array<long>, n_tokens array<int>, "
+    "shard int, start long, first_id long, last_id long, doc_ids array<long>, n_tokens array<int>, "
     "offsets array<int>, dictionary_hash string, data binary"
 )
 
@@ -52,7 +52,7 @@ class TokenEncoder:
     The tokenizer lowers letters, drops white space and keeps letters, digits and punctuation apart.
     So a text may be lowered first, cut at spaces and line ends, and parted from a single full stop
     or comma after a word without changing its ids; this makes most pieces plain words. Texts with
-    special tokens, or letters whose lower case depends on their place, are cut at spaces only. Ids
+    special tokens, or letters whose lower case depends on their place or combines anew, are cut at spaces only. Ids
     are little-endian unsigned 32-bit numbers.
     """
 
@@ -73,9 +73,10 @@ class TokenEncoder:
 
     @staticmethod
     def _plain(text: str) -> str:
-        if "<|" in text or "Σ" in text or not is_normalized("NFC", text):
+        lowered = text.lower()
+        if "<|" in text or "Σ" in text or not (is_normalized("NFC", text) and is_normalized("NFC", lowered)):
             return text
-        return SINGLE_STOP.sub(r" \g<0>", text.lower().replace("\n", " "))
+        return SINGLE_STOP.sub(r" \g<0>", lowered.replace("\n", " "))
 
 
 @lru_cache(maxsize=1)
@@ -119,13 +120,13 @@ def write_tokens(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, compressor = load_encoder(definition), zstandard.ZstdCompressor(**_dictionary(dictionary))
-        shard, block = TaskContext.get().partitionId(), 0
+        shard, written = TaskContext.get().partitionId(), 0
         ids, counts, frames, size = [], [], [], 0
 
         def packed() -> pa.RecordBatch:
             numbers = [i for i in ids if i is not None]
             row = {
-                "shard": shard, "block": block, "first_id": min(numbers, default=None), "last_id": max(numbers, default=None),
+                "shard": shard, "start": written, "first_id": min(numbers, default=None), "last_id": max(numbers, default=None),
                 "doc_ids": ids, "n_tokens": counts, "offsets": np.cumsum([0, *map(len, frames)]).tolist(),
                 "dictionary_hash": digest, "data": b"".join(frames),
             }
@@ -143,7 +144,7 @@ def write_tokens(
                     size += len(frame)
                     if size >= BLOCK_BYTES or len(ids) >= BLOCK_DOCS:
                         yield packed()
-                        block, ids, counts, frames, size = block + 1, [], [], [], 0
+                        written, ids, counts, frames, size = written + sum(counts), [], [], [], 0
         if ids:
             yield packed()
 
@@ -154,7 +155,7 @@ def write_tokens(
 
 BLOCK_ARROW = pa.schema(
     [
-        ("shard", pa.int32()), ("block", pa.int32()), ("first_id", pa.int64()), ("last_id", pa.int64()),
+        ("shard", pa.int32()), ("start", pa.int64()), ("first_id", pa.int64()), ("last_id", pa.int64()),
         ("doc_ids", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int32())), ("offsets", pa.list_(pa.int32())),
         ("dictionary_hash", pa.string()), ("data", pa.binary()),
     ]
@@ -182,40 +183,36 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                 if row["dictionary_hash"] != digest:
                     raise ValueError("a block needs another dictionary")
                 data, offsets = memoryview(row["data"]), row["offsets"]
-                before = np.cumsum([0, *row["n_tokens"]])
+                before = np.cumsum([row["start"], *row["n_tokens"]])
                 for start in range(0, len(row["doc_ids"]), ROWS_PER_BATCH):
                     part = range(start, min(start + ROWS_PER_BATCH, len(row["doc_ids"])))
                     ids = [reader.decompress(data[offsets[i] : offsets[i + 1]]) for i in part]
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array([row["shard"]] * len(part), pa.int32()),
-                            pa.array([row["block"]] * len(part), pa.int32()),
                             pa.array([row["doc_ids"][i] for i in part], pa.int64()),
                             pa.array(before[part.start : part.stop], pa.int64()),
                             pa.array([len(x) // 4 for x in ids], pa.int64()),
                             pa.array(ids, pa.binary()),
                         ],
-                        ["shard", "block", "doc_id", "before", "n_tokens", "ids"],
+                        ["shard", "doc_id", "before", "n_tokens", "ids"],
                     )
 
-    schema = "shard int, block int, doc_id long, before long, n_tokens long, ids binary"
-    columns = ["shard", "block", "doc_ids", "n_tokens", "offsets", "dictionary_hash", "data"]
-    return blocks.select(*columns).mapInArrow(run, schema).join(_block_starts(blocks), ["shard", "block"]).select(
-        "doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids"
+    schema = "shard int, doc_id long, before long, n_tokens long, ids binary"
+    columns = ["shard", "start", "doc_ids", "n_tokens", "offsets", "dictionary_hash", "data"]
+    # One row for each task that wrote the store, so the table is small whatever the store holds.
+    starts = F.broadcast(_shard_starts(blocks))
+    return blocks.select(*columns).mapInArrow(run, schema).join(starts, "shard").select(
+        "doc_id", (F.col("base") + F.col("before")).alias("start"), "n_tokens", "ids"
     )
 
 
-def _block_starts(blocks: DataFrame) -> DataFrame:
-    """``shard, block, start``: ids before each block. Only the shards' totals meet in one task."""
+def _shard_starts(blocks: DataFrame) -> DataFrame:
+    """``shard, base``: ids in all shards before each."""
     total = F.aggregate("n_tokens", F.lit(0).cast("long"), lambda x, n: x + n)
-    sizes = blocks.select("shard", "block", total.alias("size"))
-    shards = sizes.groupBy("shard").agg(F.sum("size").alias("size"))
+    shards = blocks.groupBy("shard").agg(F.sum(total).alias("size"))
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    shard_starts = shards.select("shard", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("base"))
-    within = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    return sizes.withColumn("own", F.coalesce(F.sum("size").over(within), F.lit(0))).join(shard_starts, "shard").select(
-        "shard", "block", (F.col("base") + F.col("own")).alias("start")
-    )
+    return shards.select("shard", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("base"))
 
 
 def read_document(spark: SparkSession, folder: str, doc_id: int) -> list[np.ndarray]:
