@@ -34,11 +34,13 @@ END_ID = 1
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_DOCS = 2000
 SAMPLE_CHARS = 8000
+LEVEL = 3
 BLOCK_BYTES = 4 << 20
 BLOCK_DOCS = 4096
 ROWS_PER_BATCH = 500
 CACHED_WORDS = 800_000
-WORDS_PER_CALL = 2000
+WORDS_PER_CALL = 500
+WORD_END = "</w>"
 SINGLE_STOP = re.compile(r"[.,](?<=[^\W_].)(?= )")
 BLOCK_SCHEMA = (
     "shard int, start long, first_id long, last_id long, doc_ids array<long>, n_tokens array<int>, "
@@ -54,19 +56,31 @@ class TokenEncoder:
     or comma after a word without changing its ids; this makes most pieces plain words. Texts with
     special tokens, or letters whose lower case depends on their place or combines anew, are cut at spaces only. Ids
     are little-endian unsigned 32-bit numbers.
+
+    New pieces of letters alone are encoded many at a time: each ends with the first id that marks a word's end.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
         pieces = [self._plain(text).split(" ") for text in texts]
         new = list(set().union(*pieces).difference(self.known))
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known, new = {}, list(set().union(*pieces))
-        for start in range(0, len(new), WORDS_PER_CALL):
-            part = new[start : start + WORDS_PER_CALL]
+        words = [piece for piece in new if piece.isalpha()]
+        for start in range(0, len(words), WORDS_PER_CALL):
+            part = words[start : start + WORDS_PER_CALL]
+            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, dtype="<u4")
+            data, edges = ids.tobytes(), [0, *((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()]
+            self.known.update(zip(part, map(data.__getitem__, map(slice, edges, edges[1:])), strict=True))
+        others = [piece for piece in new if not piece.isalpha()]
+        for start in range(0, len(others), WORDS_PER_CALL):
+            part = others[start : start + WORDS_PER_CALL]
             for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self.known[piece] = pack(f"<{len(ids := found.ids)}I", *ids)
         return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
@@ -88,8 +102,10 @@ def load_encoder(definition: str) -> TokenEncoder:
 def train_dictionary(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text") -> bytes:
     """A zstandard dictionary for serialized ids, from at most ``SAMPLE_DOCS`` texts of at most
     ``SAMPLE_CHARS`` characters, chosen by a hash of their id. Empty where there is too little to learn from."""
-    given = docs.select(F.xxhash64(id_col).alias("h"), text_key(F.col(text_col)).alias("key"), F.col(text_col).alias("text"))
-    given = given.where(F.char_length("text") <= SAMPLE_CHARS)
+    hashed = docs.select(F.xxhash64(id_col).alias("h"), text_key(F.col(text_col)).alias("key"), F.col(text_col).alias("text"))
+    # Ids with the lowest hashes are enough for several times the sample; the texts of others are not looked at.
+    share = min(1.0, 8 * SAMPLE_DOCS / max(docs.count(), 1))
+    given = hashed.where((F.col("h") <= int((2 * share - 1) * ((1 << 63) - 1024))) & (F.char_length("text") <= SAMPLE_CHARS))
     # The sample is chosen by hashes alone, so that no task sends texts it does not need.
     chosen = given.select("h", "key").distinct().orderBy("h", "key").limit(SAMPLE_DOCS)
     texts = [row["text"] for row in given.join(F.broadcast(chosen), ["h", "key"]).dropDuplicates(["h", "key"]).collect()]
@@ -101,7 +117,11 @@ def train_dictionary(docs: DataFrame, definition: str, id_col: str = "doc_id", t
 
 
 def _dictionary(content: bytes) -> dict:
-    return {"dict_data": zstandard.ZstdCompressionDict(content)} if content else {}
+    if not content:
+        return {}
+    shared = zstandard.ZstdCompressionDict(content)
+    shared.precompute_compress(level=LEVEL)
+    return {"dict_data": shared}
 
 
 def write_tokens(
@@ -119,7 +139,7 @@ def write_tokens(
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, compressor = load_encoder(definition), zstandard.ZstdCompressor(**_dictionary(dictionary))
+        encoder, compressor = load_encoder(definition), zstandard.ZstdCompressor(LEVEL, **_dictionary(dictionary))
         shard, written = TaskContext.get().partitionId(), 0
         ids, counts, frames, size = [], [], [], 0
 
