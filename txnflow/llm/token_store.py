@@ -41,7 +41,7 @@ ROWS_PER_BATCH = 500
 CACHED_WORDS = 800_000
 WORDS_PER_CALL = 500
 WORD_END = "</w>"
-SINGLE_STOP = re.compile(r"[.,](?<=[^\W_].)(?= )")
+MARKS_AFTER_WORD = re.compile(r"[.,!#$%&*](?<=[^\W_].)[.,!#$%&*]*(?= )")
 BLOCK_SCHEMA = (
     "shard int, start long, first_id long, last_id long, doc_ids array<long>, n_tokens array<int>, "
     "offsets array<int>, dictionary_hash string, data binary"
@@ -52,8 +52,8 @@ class TokenEncoder:
     """Encodes texts piece by piece; pieces met before come from a cache, which is emptied when full.
 
     The tokenizer lowers letters, drops white space and keeps letters, digits and punctuation apart.
-    So a text may be lowered first, cut at spaces and line ends, and parted from a single full stop
-    or comma after a word without changing its ids; this makes most pieces plain words. Texts with
+    So a text may be lowered first, cut at spaces and line ends, and words parted from the common marks
+    that follow them without changing its ids; this makes most pieces plain words. Texts with
     special tokens, or letters whose lower case depends on their place or combines anew, are cut at spaces only. Ids
     are little-endian unsigned 32-bit numbers.
 
@@ -75,7 +75,8 @@ class TokenEncoder:
         words = [piece for piece in new if piece.isalpha()]
         for start in range(0, len(words), WORDS_PER_CALL):
             part = words[start : start + WORDS_PER_CALL]
-            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, dtype="<u4")
+            (found,) = self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)
+            ids = np.array(found.ids, dtype="<u4")
             data, edges = ids.tobytes(), [0, *((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()]
             self.known.update(zip(part, map(data.__getitem__, map(slice, edges, edges[1:])), strict=True))
         others = [piece for piece in new if not piece.isalpha()]
@@ -90,7 +91,7 @@ class TokenEncoder:
         lowered = text.lower()
         if "<|" in text or "Σ" in text or not (is_normalized("NFC", text) and is_normalized("NFC", lowered)):
             return text
-        return SINGLE_STOP.sub(r" \g<0>", lowered.replace("\n", " "))
+        return MARKS_AFTER_WORD.sub(r" \g<0>", lowered.replace("\n", " "))
 
 
 @lru_cache(maxsize=1)
