@@ -75,3 +75,14 @@ def test_grid_parameters_reach_preprocessing(spark):
     assert lin.terms == ["t_a", "t_b"] and lin.preprocess.scaler is None
     quad = M.fit_run(df, ["a", "b"], ["a", "b"], "least_squares", {"degree": 2})
     assert len(quad.terms) == 5 and quad.preprocess.scaler is not None
+
+
+def test_saved_run_scores_new_rows_as_before(spark, scratch):
+    rows = [(i, float(i % 7), None if i % 5 == 0 else float(i % 11), int(i % 7 > 4)) for i in range(80)]
+    df = spark.createDataFrame(rows, "id int, x double, y double, label int")
+    for model in M.ESTIMATORS:
+        run = M.fit_run(df, ["x", "y"], ["x", "y"], model, {})
+        run.save(spark, f"{scratch}/{model}")
+        again = M.load_run(spark, f"{scratch}/{model}", model)
+        old, new = (sorted(map(tuple, M.score_rows(r, df, ["id"], 0.5).collect())) for r in (run, again))
+        assert old == new and len(old) == 80

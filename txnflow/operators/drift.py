@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnflow.operators.cumulative import with_running_totals
 from txnflow.session import materialize
 
 
@@ -17,8 +18,7 @@ def drift_by_period(df: DataFrame, period: str, cols: Sequence[str]) -> DataFram
     shares of values up to any point (the Kolmogorov-Smirnov distance); null where a side has no value. NaN
     counts as null; rows without a period are left out.
 
-    All periods are read from one sort of the different values: slices of that order hold running counts
-    for every period and start from the counts of the slices before them.
+    All periods are read from one sort of the different values, with a running count for each period.
     """
     value = lambda c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), value(c).alias("value")) for c in cols])).alias("pair")
@@ -33,13 +33,8 @@ def drift_by_period(df: DataFrame, period: str, cols: Sequence[str]) -> DataFram
 
     held = {f"_n{i}": F.sum(F.when(F.col("period") == F.lit(p), F.col("n")).otherwise(0)) for i, p in enumerate(periods)}
     values = counts.where("value IS NOT NULL").groupBy("feature", "value").agg(*[c.alias(name) for name, c in held.items()])
-    ranged = materialize(values.repartitionByRange("feature", "value").withColumn("_slice", F.spark_partition_id()))
-    slices = ranged.groupBy("feature", "_slice").agg(*[F.sum(c).alias(c) for c in held])
-    earlier = Window.partitionBy("feature").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.select("feature", "_slice", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_before{c}") for c in held])
-    within = Window.partitionBy("feature", "_slice").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    running = ranged.withColumns({c: F.sum(c).over(within) for c in held}).join(offsets, ["feature", "_slice"])
-    upto = F.array(*[F.col(c) + F.col(f"_before{c}") for c in held])
+    running = with_running_totals(values, "feature", "value", list(held))
+    upto = F.array(*[F.col(f"{c}_upto") for c in held])
     # Up to each value: the count of a period beside that of all periods before it.
     at = running.select("feature", upto.alias("upto")).select("feature", F.posexplode("upto").alias("i", "now"), "upto").select(
         "feature", "i", "now", F.aggregate(F.slice("upto", 1, F.col("i")), F.lit(0).cast("long"), lambda a, n: a + n).alias("then")

@@ -11,17 +11,23 @@ from __future__ import annotations
 import itertools
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.functions.scalars import ratio_or_zero, threshold_labels
-from txnflow.operators.features import PREPROCESS_PARAMS, fit_numeric_preprocess
+from txnflow.operators.features import (
+    PREPROCESS_PARAMS,
+    MedianImputerModel,
+    NumericPreprocessModel,
+    RobustScalerModel,
+    fit_numeric_preprocess,
+)
 
 
 def least_squares(params: dict) -> LinearRegression:
@@ -43,6 +49,7 @@ def logistic(params: dict) -> LogisticRegression:
 
 
 ESTIMATORS: dict[str, Callable[[dict], object]] = {"least_squares": least_squares, "logistic": logistic}
+FITTED = {"least_squares": LinearRegressionModel, "logistic": LogisticRegressionModel}
 
 # Parameter grids searched by default, in grid order (first parameter varies slowest).
 DEFAULT_GRIDS: dict[str, dict[str, list]] = {
@@ -65,10 +72,23 @@ def params_json(params: dict) -> str:
 
 @dataclass
 class FittedRun:
-    preprocess: object
+    preprocess: NumericPreprocessModel
     model: object
     terms: list[str]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the preprocessing and the model in the new folder ``path``, ready to score new rows."""
+        spark.createDataFrame([(json.dumps([asdict(self.preprocess), self.terms]),)], "run string").write.parquet(f"{path}/preprocess")
+        self.model.save(f"{path}/model")
+
+
+def load_run(spark: SparkSession, path: str, model: str) -> FittedRun:
+    """A saved run of the model named ``model``."""
+    prep, terms = json.loads(spark.read.parquet(f"{path}/preprocess").first()["run"])
+    scaler = RobustScalerModel(**prep["scaler"]) if prep["scaler"] else None
+    prep |= {"cols": tuple(prep["cols"]), "names": tuple(prep["names"]), "imputer": MedianImputerModel(**prep["imputer"]), "scaler": scaler}
+    return FittedRun(NumericPreprocessModel(**prep), FITTED[model].load(f"{path}/model"), terms)
+
 
 def fit_run(
     train: DataFrame, features: Sequence[str], names: Sequence[str], model: str, params: dict, label: str = "label"

@@ -6,31 +6,39 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnflow.operators import models as M
+from txnflow.operators import scoring
 from txnflow.operators import splits as S
 from txnflow.plans.base import txns
 from txnflow.plans.features import NUMERIC, SHORT_NAMES, THRESHOLD
+from txnflow.plans.risk import fraud_reports
 from txnflow.plans.splits import K_SPLITS, ranked_accounts
-from txnflow.session import work_path
+from txnflow.session import materialize, work_path
+from txnflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 
+def numeric_features(features: dict[str, str]) -> list[Column]:
+    """Feature columns as doubles, from their names and SQL."""
+    return [F.expr(sql).cast("double").alias(name) for name, sql in features.items()]
+
+
 class FoldData:
     """The current transactions with their account rank, features and 0/1 label, materialised
     once (a checkpoint in the shared folder) and sliced per fold."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, features: dict[str, str] | None = None):
         cur = txns(spark, folder)
         ranks, n = ranked_accounts(cur)
         self.plan = S.fold_plan(n, K_SPLITS)
         self.rows = (
             cur.join(ranks.select("account_id", "rank"), "account_id")
             .select(
-                "txn_id", "rank", *[F.col(c).cast("double").alias(c) for c in NUMERIC],
+                "txn_id", "rank", *numeric_features(features or {c: c for c in NUMERIC}),
                 F.col("is_fraud").cast("int").alias("label"),
             )
             .checkpoint(eager=True)
@@ -131,7 +139,7 @@ def best_params(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_selection(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """The whole selection job: grid search, per-run fold metrics written to a results table,
-    the fitted model of each best combination saved, and each model's true best reported."""
+    each best combination's preprocessing and model saved, and each model's true best reported."""
     base = out_path or work_path(spark, "model_selection")
     fold_metrics, fitted = run_grid(spark, folder, keep_models=True)
     fold_metrics.write.mode("overwrite").parquet(f"{base}/fold_metrics")
@@ -139,5 +147,67 @@ def model_selection(spark: SparkSession, folder: str, out_path: str | None = Non
     for r in best.collect():
         for kind in ("precision", "f1"):
             key = (r["model"], r[f"best_{kind}_params"])
-            fitted[key].model.write().overwrite().save(f"{base}/models/{r['model']}/best_{kind}")
+            fitted[key].save(spark, f"{base}/models/{r['model']}/best_{kind}")
     return best
+
+
+# Features by name, as SQL over a transaction; flags count as 0/1.
+FRAUD_FEATURES = {c: c for c in ("amount", "credit_limit", "available_money", "current_balance", "card_present")} | {
+    "cvv_mismatch": "coalesce(entered_cvv <> card_cvv, false)"
+}
+SEARCH_THRESHOLD = 0.02
+CANDIDATES = (
+    scoring.Candidate("segment_rate", ("card_present", "cvv_mismatch"), {"weight": [0, 100]}, scoring.fit_segment_rates),
+    scoring.Candidate("ridge", ("amount", "available_money", "card_present", "cvv_mismatch"), {"degree": [1, 2]}, scoring.fit_ridge),
+)
+
+
+def supplied_model_search(spark: SparkSession, folder: str, candidates=CANDIDATES, threshold: float = SEARCH_THRESHOLD) -> DataFrame:
+    """Search the caller's models, features and grids over five expanding account folds."""
+    data = FoldData(spark, folder, FRAUD_FEATURES)
+    found = scoring.search(data.sets, K_SPLITS, candidates, threshold)
+    return spark.createDataFrame(found, "model string, params string, mean_precision double, mean_f1 double")
+
+
+def backtest(current: DataFrame, chargebacks: DataFrame, path: str, parallelism: int = 4) -> DataFrame:
+    """Each month's model, fitted on what was known when the month began and tested on the month.
+
+    The models are saved below ``path``/models by month, the scored test rows below ``path``/scores."""
+    spark = current.sparkSession
+    rows = materialize(
+        current.join(fraud_reports(chargebacks), "txn_id", "left").select(
+            "txn_id", "txn_ts", "known_ts", "is_fraud", F.trunc("txn_ts", "month").alias("month"),
+            *numeric_features(FRAUD_FEATURES),
+        )
+    )
+    months = [r["month"] for r in rows.where("month IS NOT NULL").select("month").distinct().orderBy("month").collect()]
+
+    def one(month) -> None:
+        known = F.coalesce(F.col("known_ts") < F.lit(month), F.lit(False)).cast("int")
+        train = rows.where(F.col("txn_ts") < F.lit(month)).withColumn("label", known)
+        model = scoring.fit_ridge(train, list(FRAUD_FEATURES), {})
+        model.save(spark, f"{path}/models/{month}")
+        test = model.transform(rows.where(F.col("month") == F.lit(month))).select(F.col("is_fraud").cast("int").alias("label"), "score")
+        test.write.parquet(f"{path}/scores/month={month}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(one, months[1:]))
+    if not months[1:]:
+        return spark.createDataFrame([], "month date, train_rows long, train_frauds long, test_rows long, test_frauds long, auc double")
+    scored = spark.read.schema("label int, score double, month date").parquet(f"{path}/scores")
+    begun = spark.createDataFrame([(m,) for m in months[1:]], "begun date")
+    # A transaction counts in the training set of every later month, a fraud from the month after its report on.
+    by_month = rows.groupBy("month", F.trunc("known_ts", "month").alias("reported")).agg(F.count(F.lit(1)).alias("n"))
+    before = F.col("month") < F.col("begun")
+    trained = begun.join(by_month, before).groupBy("begun").agg(
+        F.sum("n").alias("train_rows"), F.coalesce(F.sum(F.when(F.col("reported") < F.col("begun"), F.col("n"))), F.lit(0)).alias("train_frauds")
+    )
+    tested = scored.groupBy("month").agg(F.count(F.lit(1)).alias("test_rows"), F.count_if(F.col("label") == 1).alias("test_frauds"))
+    return tested.join(scoring.ranking_quality(scored, "month"), "month").join(trained, F.col("month") == F.col("begun")).select(
+        "month", "train_rows", "train_frauds", "test_rows", "test_frauds", "auc"
+    )
+
+
+def monthly_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Retrain the fraud model each month on the labels known by then and test it on that month."""
+    return backtest(txns(spark, folder), read_table(spark, folder, "chargebacks"), work_path(spark, "backtest"))
