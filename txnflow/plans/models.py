@@ -211,3 +211,15 @@ def backtest(current: DataFrame, chargebacks: DataFrame, path: str, parallelism:
 def monthly_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Retrain the fraud model each month on the labels known by then and test it on that month."""
     return backtest(txns(spark, folder), read_table(spark, folder, "chargebacks"), work_path(spark, "backtest"))
+
+
+def with_fraud_features(rows: DataFrame) -> DataFrame:
+    """Transactions with the model's features as doubles, in place of columns of the same name."""
+    return rows.select("txn_id", "txn_ts", "ingest_ts", *numeric_features(FRAUD_FEATURES))
+
+
+def save_fraud_model(current: DataFrame, until: str, path: str) -> None:
+    """Fit the linear fraud model to the transactions before ``until`` and save it to the new folder ``path``."""
+    train = current.where(F.col("txn_ts") < F.lit(until).cast("timestamp_ntz"))
+    rows = materialize(train.select(F.col("is_fraud").cast("int").alias("label"), *numeric_features(FRAUD_FEATURES)))
+    scoring.fit_ridge(rows, list(FRAUD_FEATURES), {}).save(current.sparkSession, path)
