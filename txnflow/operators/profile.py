@@ -172,11 +172,23 @@ def preview(df: DataFrame, seed: int, n: int = 10, head_order: list[str] | None
     """``n`` rows drawn uniformly without replacement (part 'sample') followed by the first ``n``
     rows in ``head_order`` (part 'head').
 
-    Each row gets its own seeded random number, so copies of a row are drawn independently; the
-    draw repeats as long as the table's files stay the same. Both parts are distributed top-k selections.
+    Every row draws a number and the ``n`` lowest win. The numbers follow from the seed and the rows' content,
+    so files, splits and cores do not change the draw. Of ``c`` equal rows only the lowest numbers matter; these
+    are drawn one after another (each raises the last by the least of those left), at most ``n`` for any ``c``.
     """
     cols = df.columns
-    sample = df.withColumn("_k", F.rand(seed)).orderBy("_k").limit(n).drop("_k")
+    content = F.struct(F.xxhash64(*cols), F.xxhash64(F.lit(seed), *cols))
+    uniform = lambda i: (F.pmod(F.xxhash64(F.lit(seed), "_row", i), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    draws = F.aggregate(
+        F.sequence(F.lit(1), F.least(F.col("count"), F.lit(n)).cast("int")),
+        F.array(F.lit(1.0)),
+        lambda drawn, i: F.array_append(drawn, F.element_at(drawn, -1) * F.pow(uniform(i), 1 / (F.col("count") - i + 1))),
+    )
+    # What is left above each draw falls, so the lowest draws have the most left.
+    won = df.groupBy(content.alias("_row")).count().select("_row", F.explode(F.slice(draws, 2, n)).alias("_left"))
+    won = won.orderBy(F.desc("_left"), "_row").limit(n).groupBy("_row").agg(F.count(F.lit(1)).alias("_times"))
+    picked = df.withColumn("_row", content).join(F.broadcast(won), "_row").dropDuplicates(["_row"])
+    sample = picked.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int")))).select(*cols)
     head = df.orderBy(*[F.col(c).asc_nulls_last() for c in (head_order or cols)]).limit(n)
     return sample.select(F.lit("sample").alias("part"), *cols).unionByName(
         head.select(F.lit("head").alias("part"), *cols)
