@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -97,3 +98,27 @@ def test_backtest_uses_only_what_was_known(spark, scratch):
     chains = [scoring.LinearChain.load(spark, f"{scratch}/{run}/models/2025-03-01") for run in ("one", "two")]
     assert chains[0].medians == chains[1].medians
     assert list(chains[0].coefficients.values()) == pytest.approx(list(chains[1].coefficients.values()), abs=1e-9)
+
+
+def test_alert_budgets_equal_a_sorted_list(spark):
+    rng = random.Random(4)
+    rows = [(g, rng.randrange(60) / 7, Decimal(rng.randrange(900)) if rng.random() < 0.9 else None, int(g != "c" and rng.random() < 0.1)) for g in "abc" for _ in range(700)]
+    rows.append(("d", 0.5, None, 1))
+    got = scoring.alert_budgets(spark.createDataFrame(rows, "g string, score double, money decimal(18,2), label int"), "g", "money", [1, 5, 50, 1000]).collect()
+    assert len(got) == 16
+    caught = {}
+    for r in got:
+        mine = sorted((x for x in rows if x[0] == r.g), key=lambda x: -x[1])
+        cut = mine[-(-len(mine) * r.per_mille // 1000) - 1][1]
+        hits = [x for x in mine if x[1] >= cut - 1e-9]
+        found, frauds = [x for x in hits if x[3]], sum(x[3] for x in mine)
+        assert (r.threshold, r.alerts, r.caught, r.caught_amount) == (cut, len(hits), len(found), sum(x[2] or 0 for x in found))
+        assert r.caught_share == (pytest.approx(len(found) / frauds) if frauds else None)
+        caught[r.g, r.per_mille] = r.caught
+    assert all(caught[g, a] <= caught[g, b] for g in "abcd" for a, b in ((1, 5), (5, 50), (50, 1000)))
+
+
+def test_budgets_skip_months_without_known_fraud(spark, sf001):
+    got = models.alert_budget(spark, sf001).collect()
+    known = {r.month for r in models.monthly_backtest(spark, sf001).collect() if r.train_frauds}
+    assert known and {r.month for r in got} == known and len(got) == 4 * len(known)

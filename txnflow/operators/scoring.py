@@ -22,6 +22,7 @@ from txnflow.functions.scalars import threshold_labels
 from txnflow.operators.cumulative import with_running_totals
 from txnflow.operators.features import MedianImputerModel, NumericPreprocessModel, RobustScalerModel, fit_numeric_preprocess
 from txnflow.operators.models import confusion, least_squares, param_combinations, params_json
+from txnflow.session import materialize
 
 RIDGE_PENALTY = 0.001
 # Scores closer than this are ties: rounding alone may tell them apart.
@@ -163,3 +164,27 @@ def ranking_quality(scored: DataFrame, group: str, label: str = "label", score:
     won = F.sum(F.col("asked").cast("double") * F.col("others_upto")) / 2
     pairs = F.sum("asked").cast("double") / 2 * F.sum("others")
     return counted.groupBy(group).agg(F.try_divide(won, pairs).alias("auc"))
+
+
+def alert_budgets(
+    scored: DataFrame, group: str, amount: str, per_mille: Sequence[int], label: str = "label", score: str = "score", tie: float = TIE
+) -> DataFrame:
+    """``group, per_mille, threshold, alerts, caught, caught_share, caught_amount`` for every group and budget.
+
+    A budget allows ``per_mille`` / 1000 of the group's rows, rounded up. Its threshold is the score of the last row
+    allowed, highest first; rows that tie with it, up to ``tie``, are alerts too. ``caught_share`` is null for a
+    group without fraud. Scores are counted once for each value, then only counts are compared. Groups are periods
+    or the like: the table of groups and budgets is sent to every task.
+    """
+    fraud = F.col(label) == 1
+    counts = {"rows": F.count(F.lit(1)), "frauds": F.count_if(fraud), "money": F.coalesce(F.sum(F.when(fraud, F.col(amount))), F.lit(0))}
+    values = materialize(scored.groupBy(group, (-F.col(score)).alias("place")).agg(*[c.alias(name) for name, c in counts.items()]))
+    totals = values.groupBy(group).agg(F.sum("rows").alias("all_rows"), F.sum("frauds").alias("all_frauds"))
+    budgets = totals.withColumn("per_mille", F.explode(F.array(*[F.lit(b).cast("int") for b in per_mille])))
+    allowed = F.ceil(F.col("all_rows") * F.col("per_mille") / 1000)
+    ranked = with_running_totals(values, group, "place", ["rows"]).select(group, "place", "rows_upto")
+    cuts = ranked.join(F.broadcast(budgets), group).where(F.col("rows_upto") >= allowed).groupBy(group, "per_mille", "all_frauds").agg(F.min("place").alias("cut"))
+    alerts = values.join(F.broadcast(cuts), group).where(F.col("place") <= F.col("cut") + tie)
+    return alerts.groupBy(group, "per_mille", (-F.col("cut")).alias("threshold"), "all_frauds").agg(
+        F.sum("rows").alias("alerts"), F.sum("frauds").alias("caught"), F.sum("money").alias("caught_amount")
+    ).select(group, "per_mille", "threshold", "alerts", "caught", F.try_divide("caught", "all_frauds").alias("caught_share"), "caught_amount")

@@ -169,15 +169,16 @@ def supplied_model_search(spark: SparkSession, folder: str, candidates=CANDIDATE
     return spark.createDataFrame(found, "model string, params string, mean_precision double, mean_f1 double")
 
 
-def backtest(current: DataFrame, chargebacks: DataFrame, path: str, parallelism: int = 4) -> DataFrame:
-    """Each month's model, fitted on what was known when the month began and tested on the month.
+def score_months(current: DataFrame, chargebacks: DataFrame, path: str, parallelism: int = 4) -> tuple[DataFrame, DataFrame]:
+    """Score each month's transactions, the first month's excepted, by a model fitted on what was known when the month began.
 
-    The models are saved below ``path``/models by month, the scored test rows below ``path``/scores."""
+    Returns the transactions with the time ``known_ts`` of their first fraud report, and ``label, money, score, month``.
+    The models are saved below ``path``/models by month, the scored rows below ``path``/scores."""
     spark = current.sparkSession
     rows = materialize(
         current.join(fraud_reports(chargebacks), "txn_id", "left").select(
             "txn_id", "txn_ts", "known_ts", "is_fraud", F.trunc("txn_ts", "month").alias("month"),
-            *numeric_features(FRAUD_FEATURES),
+            F.col("amount").cast("decimal(18,2)").alias("money"), *numeric_features(FRAUD_FEATURES),
         )
     )
     months = [r["month"] for r in rows.where("month IS NOT NULL").select("month").distinct().orderBy("month").collect()]
@@ -187,15 +188,23 @@ def backtest(current: DataFrame, chargebacks: DataFrame, path: str, parallelism:
         train = rows.where(F.col("txn_ts") < F.lit(month)).withColumn("label", known)
         model = scoring.fit_ridge(train, list(FRAUD_FEATURES), {})
         model.save(spark, f"{path}/models/{month}")
-        test = model.transform(rows.where(F.col("month") == F.lit(month))).select(F.col("is_fraud").cast("int").alias("label"), "score")
-        test.write.parquet(f"{path}/scores/month={month}")
+        test = model.transform(rows.where(F.col("month") == F.lit(month)))
+        test.select(F.col("is_fraud").cast("int").alias("label"), "money", "score").write.parquet(f"{path}/scores/month={month}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         list(pool.map(one, months[1:]))
+    schema = "label int, money decimal(18,2), score double, month date"
     if not months[1:]:
-        return spark.createDataFrame([], "month date, train_rows long, train_frauds long, test_rows long, test_frauds long, auc double")
-    scored = spark.read.schema("label int, score double, month date").parquet(f"{path}/scores")
-    begun = spark.createDataFrame([(m,) for m in months[1:]], "begun date")
+        return rows, spark.createDataFrame([], schema)
+    return rows, spark.read.schema(schema).parquet(f"{path}/scores")
+
+
+def backtest(current: DataFrame, chargebacks: DataFrame, path: str, parallelism: int = 4) -> DataFrame:
+    """Each month's model, fitted on what was known when the month began and tested on the month.
+
+    ``path`` gets the models and scores of :func:`score_months`."""
+    rows, scored = score_months(current, chargebacks, path, parallelism)
+    begun = scored.select(F.col("month").alias("begun")).distinct()
     # A transaction counts in the training set of every later month, a fraud from the month after its report on.
     by_month = rows.groupBy("month", F.trunc("known_ts", "month").alias("reported")).agg(F.count(F.lit(1)).alias("n"))
     before = F.col("month") < F.col("begun")
@@ -213,6 +222,25 @@ def monthly_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return backtest(txns(spark, folder), read_table(spark, folder, "chargebacks"), work_path(spark, "backtest"))
 
 
+ALERTS_PER_MILLE = (1, 5, 10, 50)
+
+
+def budgets_by_month(current: DataFrame, chargebacks: DataFrame, path: str, per_mille=ALERTS_PER_MILLE) -> DataFrame:
+    """What reviewing only the top-scored share of each month's transactions would have caught.
+
+    Months whose model had seen no fraud yet are left out. ``path`` gets the models and scores of :func:`score_months`."""
+    rows, scored = score_months(current, chargebacks, path)
+    # A model knows a fraud if both the transaction and its report precede the month.
+    first = rows.where("known_ts IS NOT NULL AND txn_ts IS NOT NULL").agg(F.min(F.greatest("known_ts", "txn_ts"))).first()[0]
+    return scoring.alert_budgets(scored.where(F.col("month") > F.lit(first).cast("timestamp_ntz")), "month", "money", per_mille)
+
+
+def alert_budget(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud caught each month if only 1, 5, 10 or 50 in 1000 transactions can be reviewed."""
+    found = budgets_by_month(txns(spark, folder), read_table(spark, folder, "chargebacks"), work_path(spark, "alert-budget"))
+    return found.withColumn("caught_amount", F.col("caught_amount").cast("decimal(28,2)"))
+
+
 def with_fraud_features(rows: DataFrame) -> DataFrame:
     """Transactions with the model's features as doubles, in place of columns of the same name."""
     return rows.select("txn_id", "txn_ts", "ingest_ts", *numeric_features(FRAUD_FEATURES))
