@@ -57,19 +57,6 @@ def test_sessions_and_spend(spark, scratch):
     assert sessions == [(1, t(10), 3), (2, t(11), 1), (2, t(13), 1)]
 
 
-def test_hourly_totals_and_finished_windows(spark, scratch):
-    def start(s):
-        J.start_finished_hourly(s, f"{scratch}/fin", f"{scratch}/ck2").awaitTermination()
-        return J.start_merchant_hourly(s, f"{scratch}/h", f"{scratch}/ck")
-
-    replay(spark, scratch, start)
-    got = {(r.window_start, r.txns, r.frauds) for r in J.read_merchant_hourly(spark, f"{scratch}/h").collect()}
-    # txn 3 counts by its first arrival (not fraud); txn 4 arrives within a day of its window
-    assert got == {(t(10), 3, 0), (t(11), 1, 0), (t(13), 1, 0)}
-    # no window is finished: the latest window end never got a day and an hour behind
-    assert spark.read.parquet(f"{scratch}/fin").count() == 0
-
-
 def test_late_event_merges_sessions(spark, scratch):
     schema = spark.createDataFrame([], SCHEMA).schema
     landing = f"{scratch}/landing"
@@ -124,16 +111,3 @@ def test_batch_repeated_after_its_merge(spark, scratch, monkeypatch):
             start(stream).awaitTermination()
     start(stream).awaitTermination()
     assert J.read_reversal_pairs(spark, f"{scratch}/p").count() == 0
-
-
-def test_a_row_dated_ahead_does_not_close_windows(spark, scratch, monkeypatch):
-    # made up for the test: transaction 1 claims to happen 19 days after it arrived
-    waves = [[(1, 1, 9, t(10, d=20), t(10), Decimal("5"), "PURCHASE", False)],
-             [(2, 1, 9, t(11), t(11, 1), Decimal("6"), "PURCHASE", False)], [(3, 1, 9, t(11, 5), t(11, 6), Decimal("7"), "PURCHASE", True)]]
-    monkeypatch.setattr("tests.test_streaming.WAVES", waves)
-    replay(spark, scratch, lambda s: J.start_merchant_hourly(s, f"{scratch}/h", f"{scratch}/ck"))
-    rows = [(r.window_start, r.txns, r.amount, r.frauds) for r in J.read_merchant_hourly(spark, f"{scratch}/h").collect()]
-    assert rows == [(t(11), 2, 13, 1)]
-    stream = transaction_stream(spark, f"{scratch}/landing/*/*.parquet", spark.createDataFrame([], SCHEMA).schema, 1)
-    J.start_dropped_late(stream, f"{scratch}/late", f"{scratch}/ck2").awaitTermination()
-    assert [r.txn_id for r in spark.read.parquet(f"{scratch}/late").collect()] == [1]

@@ -9,24 +9,33 @@ from pyspark.sql.streaming import StreamingQuery
 from txnflow.functions.timecols import duration_micros, epoch_micros
 
 
-def start_late_transactions(stream: DataFrame, table: str, checkpoint: str, lateness: str = "1D", available_now: bool = True) -> StreamingQuery:
-    """Write the transactions whose first arrival is later than the end of their hour plus ``lateness``.
+def first_arrivals(stream: DataFrame, lateness: str) -> DataFrame:
+    """Each transaction as it first arrived, with its hour, ``arrivals``, ``last_arrival`` and whether it is ``late``.
 
-    The state holds each transaction's earliest arrival, so its own times alone decide, whatever else arrives,
-    and re-sends are never transactions of their own. It grows with the number of transactions, as any of them
-    may be sent again. A transaction with several arrivals is written even if it is in time: an earlier batch
-    may have taken a later arrival for the first.
+    It is late if it arrived after the end of its hour plus ``lateness``. The state holds each transaction's earliest
+    arrival, so its own times alone decide, whatever else arrives, and re-sends are never transactions of their own.
+    It grows with the number of transactions, as any of them may be sent again.
     """
     arrival = F.struct("ingest_ts", "merchant_id", "txn_ts", "amount", "is_fraud")
-    first = stream.groupBy("txn_id").agg(F.min(arrival).alias("first"), F.count(F.lit(1)).alias("arrivals")).select("txn_id", "first.*", "arrivals")
+    found = stream.groupBy("txn_id").agg(F.min(arrival).alias("first"), F.count(F.lit(1)).alias("arrivals"), F.max("ingest_ts").alias("last_arrival"))
+    first = found.select("txn_id", "first.*", "arrivals", "last_arrival")
     start = F.date_trunc("hour", "txn_ts").cast("timestamp_ntz")
     placed = first.withColumn("window_start", start).withColumn("window_end", F.timestamp_add("HOUR", F.lit(1), F.col("window_start")))
-    late = F.coalesce(epoch_micros("ingest_ts") > epoch_micros("window_end") + duration_micros(lateness), F.lit(False))
+    late = epoch_micros("ingest_ts") > epoch_micros("window_end") + duration_micros(lateness)
+    return placed.withColumn("late", F.coalesce(late, F.lit(False))).drop("txn_ts")
+
+
+def start_late_transactions(stream: DataFrame, table: str, checkpoint: str, lateness: str = "1D", available_now: bool = True) -> StreamingQuery:
+    """Write the transactions whose first arrival is later than the end of their hour plus ``lateness``.
+
+    A transaction with several arrivals is written even if it is in time: an earlier batch may have taken a later
+    arrival for the first.
+    """
 
     def batch(rows: DataFrame, batch_id: int) -> None:
-        rows.where("late OR arrivals > 1").drop("arrivals", "txn_ts").write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        rows.where("late OR arrivals > 1").drop("arrivals", "last_arrival").write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-    writer = placed.withColumn("late", late).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(batch)
+    writer = first_arrivals(stream, lateness).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(batch)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
 
 
