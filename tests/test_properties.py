@@ -118,15 +118,17 @@ def test_sessions_match_brute_force(spark):
     assert got == sorted(want)
 
 
-def test_column_quantiles_both_paths_agree(spark):
+def test_column_quantiles_equal_the_percentile_aggregate(spark):
     from txnflow.operators.quantiles import column_quantiles
 
-    df = spark.range(2001).select((F.col("id") * 37 % 1001).cast("double").alias("x"), F.col("id").cast("double").alias("y"))
-    in_memory = column_quantiles(df, ["x", "y"], [0.25, 0.5, 0.9])
-    distributed = column_quantiles(df, ["x", "y"], [0.25, 0.5, 0.9], max_distinct=10)
-    for c in ("x", "y"):
-        assert in_memory[c] == pytest.approx(distributed[c])
-    assert in_memory["y"] == pytest.approx([500.0, 1000.0, 1800.0])
+    x, y = F.col("id") * 37 % 1001, F.col("id").cast("double")
+    df = spark.range(2001).select(x.cast("double").alias("x"), y.alias("y"), F.when(F.col("id") % 3 == 0, x).alias("gaps"), F.lit(None).cast("double").alias("none"))
+    probs = [0.25, 0.5, 0.9]
+    got = column_quantiles(df, df.columns, probs)
+    want = df.agg(*[F.percentile(c, probs).alias(c) for c in ("x", "y", "gaps")]).first()
+    for c in ("x", "y", "gaps"):
+        assert got[c] == pytest.approx(want[c])
+    assert got["y"] == pytest.approx([500.0, 1000.0, 1800.0]) and got["none"] == [None] * 3
 
 
 def test_cuts_change_nothing(spark, sf001):

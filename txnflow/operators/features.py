@@ -19,6 +19,8 @@ from txnflow.operators.quantiles import column_quantiles
 
 # ---------------------------------------------------------------- one-hot levels
 
+SALTS = 16
+
 
 def _unpivot_text(df: DataFrame, id_col: str, cols: Sequence[str]) -> DataFrame:
     return df.select(
@@ -44,13 +46,16 @@ class OneHotModel:
         ``handle_unknown='error'`` makes the job fail on a value never seen when fitting."""
         if handle_unknown not in ("ignore", "error"):
             raise ValueError("handle_unknown must be 'ignore' or 'error'")
-        long = _unpivot_text(df, id_col, cols)
+        # A level may be the value of most rows, so each is laid out SALTS times and its rows are dealt to the copies.
+        long = _unpivot_text(df, id_col, cols).withColumn("_salt", F.pmod(F.hash(id_col), F.lit(SALTS)))
         lv = self.levels.select(
-            F.col("column_name").alias("_c"), F.col("level").alias("_l"), "level_index"
+            F.col("column_name").alias("_c"), F.col("level").alias("_l"), "level_index",
+            F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_s"),
         )
         counts = self.levels.select(F.col("column_name").alias("_cn"), "n_levels").distinct()
-        cond = (long["column_name"] == lv["_c"]) & long["level"].eqNullSafe(lv["_l"])
-        out = long.join(lv, cond, "left").join(counts, long["column_name"] == counts["_cn"], "left")
+        cond = (long["column_name"] == lv["_c"]) & long["level"].eqNullSafe(lv["_l"]) & (long["_salt"] == lv["_s"])
+        # One row for each column.
+        out = long.join(lv, cond, "left").join(F.broadcast(counts), long["column_name"] == counts["_cn"], "left")
         index = F.col("level_index").cast("int")
         if handle_unknown == "error":
             unseen = F.concat(F.lit("unseen level in "), F.col("column_name"), F.lit(": "),

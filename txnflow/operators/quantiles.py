@@ -1,8 +1,7 @@
 """Exact interpolated quantiles that do not hold a column's values in one task.
 
-Spark's ``percentile`` keeps every distinct value of a group in one aggregation buffer, which is
-fine for money columns (bounded by their range and precision) but not for id-like columns. The
-distributed form works on (group, value, weight) rows:
+Spark's ``percentile`` keeps every distinct value of a group in one aggregation buffer. Here the
+work is done on (group, value, weight) rows:
 
 1. distinct values per group with their counts (partial aggregation on the map side);
 2. range-partition on (group, value) and checkpoint, so every task holds a slice of the order;
@@ -97,35 +96,10 @@ def exact_quantiles_long(
     )
 
 
-# Largest estimated number of distinct values for which a column's exact quantiles are taken with
-# Spark's in-memory ``percentile`` aggregate (one buffer of distinct values per column).
-MAX_DISTINCT_IN_MEMORY = 1_000_000
-
-
-def column_quantiles(
-    df: DataFrame, cols: Sequence[str], probs: Sequence[float], max_distinct: int = MAX_DISTINCT_IN_MEMORY
-) -> dict[str, list[float | None]]:
-    """Exact interpolated quantiles of ``cols`` as scalars.
-
-    A first pass estimates each column's distinct values (HyperLogLog). Columns below
-    ``max_distinct`` use Spark's exact ``percentile`` in one pass, whose buffer is then bounded;
-    the others use the distributed form, which never holds a column in one task.
-    """
-    est = df.agg(*[F.approx_count_distinct(c, 0.05).alias(c) for c in cols]).first()
-    small = [c for c in cols if (est[c] or 0) <= max_distinct]
-    large = [c for c in cols if c not in small]
-    out: dict[str, list[float | None]] = {}
-    if small:
-        row = df.agg(*[F.percentile(F.col(c).cast("double"), list(probs)).alias(c) for c in small]).first()
-        for c in small:
-            vals = row[c]
-            out[c] = [None if v is None or (isinstance(v, float) and math.isnan(v)) else float(v) for v in vals] if vals is not None else [None] * len(probs)
-    if large:
-        long = df.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("g"), F.col(c).cast("double").alias("v")) for c in large
-        ])).alias("_kv")).select("_kv.g", "_kv.v")
-        res = {r["g"]: r for r in exact_quantiles_long(long, "g", "v", probs).collect()}
-        for c in large:
-            r = res.get(c)
-            out[c] = [r[f"q{i}"] for i in range(len(probs))] if r is not None else [None] * len(probs)
-    return out
+def column_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list[float | None]]:
+    """Exact interpolated quantiles of ``cols`` as scalars, null for a column without values."""
+    pairs = [F.struct(F.lit(c).alias("g"), F.col(c).cast("double").alias("v")) for c in cols]
+    long = df.select(F.inline(F.array(*pairs)))
+    found = {r["g"]: r for r in exact_quantiles_long(long, "g", "v", probs).collect()}
+    values = {c: [found[c][q] if c in found else None for q in _names(probs)] for c in cols}
+    return {c: [None if v is None or math.isnan(v) else v for v in vs] for c, vs in values.items()}
