@@ -67,3 +67,23 @@ def test_long_products_stay_exact(spark):
     a, l, r = 3 * 10**12 + 7, 5 * 10**12 + 1, 4 * 10**12 + 9
     row = spark.createDataFrame([(a, l, r)], "a long, l long, r long").selectExpr(f"{score} AS s").first()
     assert row.s == 10**6 * a * a // (l * r)
+
+
+def test_small_languages_are_not_packed_into_the_groups_of_large_ones(spark):
+    rows = [(" ".join(f"w{i}{j}" for j in range(40)), lang) for i in range(60) for lang in ("en", "fr", None)]
+    docs = spark.createDataFrame(rows, "text string, lang string").coalesce(1)
+    packed = c._packed_suffixes(docs, "text", "lang", 3, {"en": 20})
+    assert dict(Counter(r.lang for r in packed.select("lang").collect())) == {"en": 20, "fr": 1, "und": 1}
+
+
+def test_words_in_several_chunks_count_as_one_text():
+    words = [f"w{i % 7}".encode() for i in range(50)] + [c.END]
+    whole, parts = ([c.encoded_words(words)], [c.encoded_words(words[:20]), c.encoded_words(words[20:])])
+
+    def counted(chunks):
+        vocabulary, suffixes, counts = c.counted_suffixes(chunks, 3)
+        names = vocabulary.to_pylist()
+        return {tuple(names[i] for i in suffix): n for *suffix, n in zip(*suffixes, counts)}
+
+    assert counted(whole) == counted(parts)
+    assert counted(parts)[b"w0", b"w1", b"w2"] == 7

@@ -5,13 +5,15 @@ length. All suffixes that share their first two words are routed to one group. T
 splits them by one word at a time into smaller, equal and greater; the size of an equal part is the count of
 the phrase read so far. Parts too small to hold a frequent phrase are abandoned without being sorted.
 
-Each task first adds up equal suffixes of about half a million words and packs them by group, so a phrase that
-fills the corpus reaches its group as one counted suffix from each half million words.
+Each task first adds up equal suffixes of some two million words and packs them by group, so a phrase that
+fills the corpus reaches its group as one counted suffix from each block of words. A language has as many groups as
+its own texts need, and its words wait as numbers until they fill a block: many small packages would cost more
+than their content.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
 from zlib import crc32
@@ -19,7 +21,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnflow.llm.text import LOWER, UPPER
@@ -31,7 +33,8 @@ MIN_COUNT = 10
 COVERED_PERCENT = 50
 TOP = 2000
 SCALE = 1_000_000
-BLOCK_WORDS = 1 << 19
+BLOCK_WORDS = 1 << 21
+CHUNK_WORDS = 1 << 16
 GROUP_BYTES = 8 << 20
 SMALL_PART = 1024
 # Phrases do not reach across these; they all become END, which is then no part of any word.
@@ -45,27 +48,31 @@ def words_and_ends(text: bytes | None) -> list[bytes]:
     return [*(text or b"").translate(PLAIN).replace(END, b" " + END + b" ").split(), END]
 
 
-def counted_suffixes(tokens: list[bytes], max_words: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The vocabulary, the different suffixes as rows of its codes (after an END all are END), and their counts.
+def encoded_words(tokens: list[bytes]) -> pa.DictionaryArray:
+    return pa.array(tokens, pa.binary()).dictionary_encode()
+
+
+def counted_suffixes(chunks: list[pa.DictionaryArray], max_words: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The vocabulary, the different suffixes as columns of its codes (after an END all are END), and their counts.
 
     Every word is also entered alone, followed by an END; suffixes that are a single word are left out instead.
     """
-    encoded = pa.array(tokens + [END] * max_words, pa.binary()).dictionary_encode()
-    codes, vocabulary = encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
-    end, size = codes[-1], len(vocabulary)
-    columns = [codes[: len(tokens)]]
+    encoded = pa.chunked_array([*chunks, encoded_words([END] * max_words)]).unify_dictionaries()
+    codes, vocabulary = np.concatenate([c.indices.to_numpy() for c in encoded.chunks]), encoded.chunk(0).dictionary
+    end, size, words = codes[-1], len(vocabulary), len(codes) - max_words
+    columns = [codes[:words]]
     for i in range(1, max_words):
-        columns.append(np.where(columns[-1] == end, end, codes[i : i + len(tokens)]))
+        columns.append(np.where(columns[-1] == end, end, codes[i : i + words]))
     columns = [c[columns[1] != end] for c in columns]
-    prefix = reduce(lambda known, c: np.unique(known * size + c, return_inverse=True)[1], columns)
+    prefix = reduce(lambda known, c: np.unique(known.astype(np.int64) * size + c, return_inverse=True)[1], columns)
     _, places, counts = np.unique(prefix, return_index=True, return_counts=True)
     alone = np.bincount(codes, minlength=size)
     alone[end] = 0
     words = np.flatnonzero(alone)
-    single = np.full((len(words), max_words), end)
-    single[:, 0] = words
-    longer = np.stack([c[places] for c in columns], axis=1)
-    return vocabulary, np.concatenate([single, longer]), np.concatenate([alone[words], counts])
+    single = np.full((max_words, len(words)), end)
+    single[0] = words
+    longer = np.stack([c[places] for c in columns])
+    return vocabulary, np.concatenate([single, longer], axis=1), np.concatenate([alone[words], counts])
 
 
 def frequent_parts(columns: list[np.ndarray], counts: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
@@ -101,45 +108,57 @@ def _sorted_parts(columns, counts, part, depth, least) -> Iterator[tuple[int, in
             yield int(part[starts[i]]), at + 1, int(totals[i])
 
 
-def _packed_suffixes(docs: DataFrame, text_col: str, lang_col: str, max_words: int, groups: int) -> DataFrame:
-    """``lang, part, suffixes``: counted suffixes by language and group, packed as small Arrow tables."""
+def _language(lang_col: str) -> Column:
+    return F.coalesce(F.col(lang_col), F.lit("und")).alias("lang")
+
+
+def _packed_suffixes(docs: DataFrame, text_col: str, lang_col: str, max_words: int, groups: dict[str, int]) -> DataFrame:
+    """``lang, part, suffixes``: counted suffixes by language and group, packed as small Arrow tables.
+
+    ``groups`` has the number of groups of each language that needs more than one."""
 
-    def pack(lang: str, tokens: list[bytes]) -> Iterator[dict]:
-        vocabulary, suffixes, counts = counted_suffixes(tokens, max_words)
+    def pack(lang: str, chunks: list[pa.DictionaryArray]) -> Iterator[dict]:
+        vocabulary, suffixes, counts = counted_suffixes(chunks, max_words)
         hashes = np.fromiter(map(crc32, vocabulary.to_pylist()), dtype=np.int64, count=len(vocabulary))
-        part = (hashes[suffixes[:, 0]] * 31 + hashes[suffixes[:, 1]]) % groups
+        part = (hashes[suffixes[0]] * 31 + hashes[suffixes[1]]) % groups.get(lang, 1)
         order = np.argsort(part, kind="stable")
-        edges = np.flatnonzero(np.diff(part[order], prepend=-1, append=groups))
+        part, suffixes, counts = part[order], suffixes[:, order], counts[order]
+        edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
         for start, stop in zip(edges[:-1], edges[1:]):
-            own = order[start:stop]
-            words = [vocabulary.take(pa.array(suffixes[own, i])).dictionary_encode() for i in range(max_words)]
-            batch = pa.RecordBatch.from_arrays([*words, pa.array(counts[own])], [*map(str, range(max_words)), "count"])
+            codes = [pa.array(column[start:stop]).dictionary_encode() for column in suffixes]
+            words = [pa.DictionaryArray.from_arrays(c.indices, vocabulary.take(c.dictionary)) for c in codes]
+            batch = pa.RecordBatch.from_arrays([*words, pa.array(counts[start:stop])], [*map(str, range(max_words)), "count"])
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
                 writer.write_batch(batch)
-            yield {"lang": lang, "part": int(part[own[0]]), "suffixes": sink.getvalue().to_pybytes()}
+            yield {"lang": lang, "part": int(part[start]), "suffixes": sink.getvalue().to_pybytes()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = defaultdict(list), 0
+        loose, chunks, sizes, held = defaultdict(list), defaultdict(list), Counter(), 0
 
-        def packed() -> Iterator[pa.RecordBatch]:
-            for lang, tokens in held.items():
-                if len(tokens) > tokens.count(END):
-                    for row in pack(lang, tokens):
-                        yield pa.RecordBatch.from_pylist([row], schema=schema)
+        def packed(lang: str) -> Iterator[pa.RecordBatch]:
+            for row in pack(lang, [*chunks.pop(lang, []), encoded_words(loose.pop(lang, []))]):
+                yield pa.RecordBatch.from_pylist([row], schema=schema)
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 tokens = words_and_ends(text.as_py())
-                held[lang] += tokens
-                size += len(tokens)
-                if size >= BLOCK_WORDS:
-                    yield from packed()
-                    held, size = defaultdict(list), 0
-        yield from packed()
+                if len(tokens) == tokens.count(END):
+                    continue
+                loose[lang] += tokens
+                sizes[lang] += len(tokens)
+                held += len(tokens)
+                if len(loose[lang]) >= CHUNK_WORDS:
+                    chunks[lang].append(encoded_words(loose.pop(lang)))
+                if held >= BLOCK_WORDS:
+                    largest = max(sizes, key=sizes.get)
+                    held -= sizes.pop(largest)
+                    yield from packed(largest)
+        for lang in sizes:
+            yield from packed(lang)
 
     schema = pa.schema([("lang", pa.string()), ("part", pa.int64()), ("suffixes", pa.binary())])
-    rows = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).cast("binary").alias("text"))
+    rows = docs.select(_language(lang_col), F.col(text_col).cast("binary").alias("text"))
     return rows.mapInArrow(run, "lang string, part long, suffixes binary")
 
 
@@ -150,8 +169,8 @@ def phrase_counts(
 
     A row without a phrase for each group adds up to the number of all words of its language.
     """
-    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    groups = 1 + size // GROUP_BYTES
+    sizes = docs.groupBy(_language(lang_col)).agg(F.sum(F.octet_length(text_col)).alias("size"))
+    groups = {lang: 1 + size // GROUP_BYTES for lang, size in sizes.where(F.col("size") >= GROUP_BYTES).collect()}
 
     def count(table: pa.Table) -> pa.Table:
         parts = [pa.ipc.open_stream(x.as_buffer()).read_all() for x in table.column("suffixes")]
