@@ -131,6 +131,29 @@ def test_column_quantiles_equal_the_percentile_aggregate(spark):
     assert got["y"] == pytest.approx([500.0, 1000.0, 1800.0]) and got["none"] == [None] * 3
 
 
+def test_column_quantiles_shuffle_few_values(spark, monkeypatch):
+    """Only the values near a quantile are put in order, also of columns with gaps, ties and few rows."""
+    from txnflow.operators import quantiles as Q
+
+    monkeypatch.setattr(Q, "exact_quantiles_long", lambda *args: pytest.fail("all values were put in order"))
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    for n in (1, 2, 3, 4, 7, 30, 60_001):
+        x = F.xxhash64("id") / 1e12
+        df = spark.range(n).select(x.alias("x"), F.when(F.col("id") % 5 == 0, x).alias("gaps"), (F.col("id") % 3).cast("double").alias("ties"))
+        want = df.agg(*[F.percentile(c, probs).alias(c) for c in df.columns]).first()
+        got = Q.column_quantiles(df, df.columns, probs)
+        for c in df.columns:
+            assert got[c] == pytest.approx(want[c])
+
+
+def test_column_quantiles_survive_wrong_estimates(spark, monkeypatch):
+    from txnflow.operators import quantiles as Q
+
+    df = spark.range(101).select(F.col("id").cast("double").alias("x"))
+    monkeypatch.setattr(Q.F, "percentile_approx", lambda c, around, accuracy: F.array(*[F.lit(3.0) for _ in around]))
+    assert Q.column_quantiles(df, ["x"], [0.25, 0.5])["x"] == [25.0, 50.0]
+
+
 def test_cuts_change_nothing(spark, sf001):
     """Cutting keys into slices gives the same features as leaving them whole."""
     from txnflow.operators.sessions import sessions

@@ -15,12 +15,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnflow.session import checkpoint_dir
 
+# Estimated quantiles are off by one row in this many at most.
+ACCURACY = 10_000
+
 
 def _names(probs: Sequence[float]) -> list[str]:
     return [f"q{i}" for i in range(len(probs))]
@@ -97,9 +101,75 @@ def exact_quantiles_long(
 
 
 def column_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list[float | None]]:
-    """Exact interpolated quantiles of ``cols`` as scalars, null for a column without values."""
-    pairs = [F.struct(F.lit(c).alias("g"), F.col(c).cast("double").alias("v")) for c in cols]
-    long = df.select(F.inline(F.array(*pairs)))
-    found = {r["g"]: r for r in exact_quantiles_long(long, "g", "v", probs).collect()}
-    values = {c: [found[c][q] if c in found else None for q in _names(probs)] for c in cols}
-    return {c: [None if v is None or math.isnan(v) else v for v in vs] for c, vs in values.items()}
+    """Exact interpolated quantiles of ``cols`` as scalars, null for a column without values.
+
+    A first pass estimates two values close around each quantile. The second counts every value between them by
+    itself and all others together, as one group for each gap, so hardly any rows are shuffled and the counts still
+    give each position exactly. If an estimate is so far off that a position lies deep within a gap, all values are
+    put in order instead."""
+    values = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).persist()
+    try:
+        return _column_quantiles(values, probs)
+    finally:
+        values.unpersist()
+
+
+def _column_quantiles(values: DataFrame, probs: Sequence[float]) -> dict[str, list[float | None]]:
+    cols = values.columns
+    around = [min(max(p + side * 2 / ACCURACY, 0.0), 1.0) for p in probs for side in (-1, 1)]
+    estimates = [F.percentile_approx(c, around, ACCURACY).alias(f"near{i}") for i, c in enumerate(cols)]
+    found = values.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(cols)], *estimates).first()
+    counts = {c: found[f"n{i}"] for i, c in enumerate(cols)}
+    near = {c: list(zip(found[f"near{i}"][::2], found[f"near{i}"][1::2])) for i, c in enumerate(cols) if counts[c]}
+    places = {c: [p * (counts[c] - 1) for p in probs] for c in near}
+    wanted = {c: {side(place) for place in places[c] for side in (math.floor, math.ceil)} for c in near}
+    at = _values_at(values, near, wanted) if near else {}
+
+    missed = [c for c in near if any((c, i) not in at for i in wanted[c])]
+    sorted_out = _sorted_quantiles(values, missed, probs) if missed else {}
+
+    def quantile(c: str, i: int) -> float | None:
+        if c not in near:
+            return None
+        if c in sorted_out:
+            return sorted_out[c][i]
+        place = places[c][i]
+        low, high = at[c, math.floor(place)], at[c, math.ceil(place)]
+        return low + (place - math.floor(place)) * (high - low)
+
+    result = {c: [quantile(c, i) for i in range(len(probs))] for c in cols}
+    return {c: [None if v is None or math.isnan(v) else v for v in vs] for c, vs in result.items()}
+
+
+def _values_at(
+    values: DataFrame, near: dict[str, list[tuple[float, float]]], wanted: dict[str, set[int]]
+) -> dict[tuple[str, int], float]:
+    """``(column, position)`` to the value there, for the ``wanted`` positions inside or next to the ranges ``near``."""
+    placed = []
+    for c, ranges in near.items():
+        v = F.col(c)
+        gap = reduce(Column.__add__, [(v >= F.lit(lo)).cast("int") + (v > F.lit(hi)).cast("int") for lo, hi in ranges])
+        inside = reduce(Column.__or__, [v.between(F.lit(lo), F.lit(hi)) for lo, hi in ranges])
+        placed.append(F.struct(F.lit(c).alias("of"), gap.alias("gap"), F.when(inside, v).alias("own"), v.alias("value")))
+    groups = values.select(F.inline(F.array(*placed))).where("value IS NOT NULL").groupBy("of", "gap", "own").agg(
+        F.count(F.lit(1)).alias("n"), F.min("value").alias("first"), F.max("value").alias("last")
+    )
+    # One row for each gap and each value near a quantile: a few thousandths of the rows at most.
+    ordered = groups.withColumn("upto", F.sum("n").over(Window.partitionBy("of").orderBy("first")))
+    holds = [
+        (F.col("of") == c) & (F.col("upto") - F.col("n") <= i) & (F.col("upto") > i) for c in wanted for i in wanted[c]
+    ]
+    at = {}
+    for r in ordered.where(reduce(Column.__or__, holds)).collect():
+        for i in wanted[r["of"]]:
+            if r["first"] == r["last"] and r["upto"] - r["n"] <= i < r["upto"] or i == r["upto"] - r["n"]:
+                at[r["of"], i] = r["first"]
+            elif i == r["upto"] - 1:
+                at[r["of"], i] = r["last"]
+    return at
+
+
+def _sorted_quantiles(values: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list[float]]:
+    pairs = [F.struct(F.lit(c).alias("g"), F.col(c).alias("v")) for c in cols]
+    found = exact_quantiles_long(values.select(F.inline(F.array(*pairs))), "g", "v", probs)
+    return {r["g"]: [r[q] for q in _names(probs)] for r in found.collect()}
