@@ -1,13 +1,14 @@
 """Streaming jobs over small arriving files, stopped and resumed between arrivals."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from txnflow.streaming import jobs as J
-from txnflow.streaming.sources import transaction_stream
+from txnflow.streaming.sources import landed_file_stream, transaction_stream
 
 SCHEMA = "txn_id long, account_id long, merchant_id long, txn_ts timestamp_ntz, ingest_ts timestamp_ntz, amount decimal(18,2), txn_type string, is_fraud boolean"
 
@@ -111,3 +112,14 @@ def test_batch_repeated_after_its_merge(spark, scratch, monkeypatch):
             start(stream).awaitTermination()
     start(stream).awaitTermination()
     assert J.read_reversal_pairs(spark, f"{scratch}/p").count() == 0
+
+
+def test_small_files_share_a_micro_batch(spark, scratch):
+    os.mkdir(f"{scratch}/landing")
+    for i in range(6):
+        with open(f"{scratch}/landing/{i}.jsonl", "w") as f:
+            f.write(f'{{"txn_id": {i}}}\n')  # made up for the test
+    lines = landed_file_stream(spark, f"{scratch}/landing", max_bytes_per_trigger=1000)
+    J.start_landed_files(lines, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    assert sorted(r.txn_id for r in J.read_landed_records(spark, f"{scratch}/out").collect()) == list(range(6))
+    assert os.listdir(f"{scratch}/out/files") == ["batch=0"]

@@ -20,13 +20,15 @@ def transaction_stream(
 
 
 def landed_file_stream(
-    spark: SparkSession, path: str, name_pattern: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, name_pattern: str | None = None, max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Landed text files as lines: file_name, line_no (1-based) and line.
 
     Each new file is read whole (as bytes, decoded as UTF-8) and split on newlines, which is
     what gives lines their numbers. ``file_name`` is the file's path below ``path``;
     ``name_pattern``, a regular expression with one group, can extract it from the path instead.
+    A micro-batch can be bounded by files or by bytes, which suits many small files.
     """
     reader = (
         spark.readStream.format("binaryFile")
@@ -35,6 +37,8 @@ def landed_file_stream(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     files = reader.load(path)
     root = path.rstrip("/") + "/"
     pattern = name_pattern or (re.escape(root) + "(.*)$")
