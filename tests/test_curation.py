@@ -26,3 +26,17 @@ def test_versions_that_change_their_date(spark, scratch):
     assert merged([(5, None, 1, "e")]) == [(1, "a2"), (2, "b"), (3, "c"), (4, "d"), (5, "e")]
     dated = [(i, "2025-01-03 10:00:00", 3, "x") for i in (3, 4, 5)]
     assert merged(dated) == [(1, "a2"), (2, "b"), (3, "x"), (4, "x"), (5, "x")]
+
+
+def test_each_date_is_written_by_one_task(spark, scratch):
+    path, setting = f"{scratch}/cur", "spark.sql.adaptive.coalescePartitions.enabled"
+    times = "timestamp_ntz'2025-01-01 00:00:00' + make_dt_interval(cast(id % 5 as int))"
+    rows = spark.range(400).selectExpr("id AS txn_id", f"{times} AS txn_ts", f"{times} AS ingest_ts")
+    spark.conf.set(setting, "false")
+    try:
+        for _ in range(2):
+            merge_latest(spark, path, rows)
+            assert len(spark.read.parquet(path).inputFiles()) == 5
+    finally:
+        spark.conf.unset(setting)
+    assert spark.read.parquet(path).count() == 400

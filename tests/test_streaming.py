@@ -114,6 +114,12 @@ def test_batch_repeated_after_its_merge(spark, scratch, monkeypatch):
     assert J.read_reversal_pairs(spark, f"{scratch}/p").count() == 0
 
 
+def test_event_store_keeps_what_the_results_need(spark, scratch):
+    replay(spark, scratch, lambda s: J.start_sessions(s, f"{scratch}/ev", f"{scratch}/s", f"{scratch}/ck"))
+    stored = set(spark.read.parquet(f"{scratch}/ev").columns)
+    assert stored == {"txn_id", "txn_ts", "ingest_ts", "account_id", "amount", "event_date"}
+
+
 def test_small_files_share_a_micro_batch(spark, scratch):
     os.mkdir(f"{scratch}/landing")
     for i in range(6):

@@ -45,7 +45,7 @@ def merge_latest(
     staged = latest_versions(batch, key, version).withColumn(PARTITION_COL, F.to_date(event_ts))
     writer_opts = {"partitionOverwriteMode": "dynamic"}
     if not _exists(spark, path):
-        staged.write.mode("overwrite").options(**writer_opts).partitionBy(PARTITION_COL).parquet(path)
+        staged.hint("rebalance", PARTITION_COL).write.mode("overwrite").options(**writer_opts).partitionBy(PARTITION_COL).parquet(path)
         return
     current = spark.read.parquet(path)
     keys = staged.select(key).distinct()
@@ -56,7 +56,8 @@ def merge_latest(
     touched = current.where(chosen | F.col(PARTITION_COL).isNull() if None in dates else chosen)
     merged = latest_versions(touched.select(*cols, PARTITION_COL).unionByName(staged), key, version)
     # Cut the lineage to the files about to be overwritten before writing over them.
-    merged = merged.checkpoint(eager=True)
+    # Each date's rows lie together, or every task would write a file for every date.
+    merged = merged.hint("rebalance", PARTITION_COL).checkpoint(eager=True)
     merged.write.mode("overwrite").options(**writer_opts).partitionBy(PARTITION_COL).parquet(path)
     # A partitioned write leaves alone the dates it has no rows for.
     emptied = dates - {r[0] for r in merged.select(PARTITION_COL).distinct().collect()}

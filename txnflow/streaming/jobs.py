@@ -8,7 +8,7 @@ resumes after the last committed micro-batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from txnflow.operators import reversals as V
 from txnflow.operators.curation import merge_latest
 from txnflow.operators.rolling import add_rolling_time
 from txnflow.operators.sessions import sessions
+from txnflow.session import materialize
 from txnflow.sources import feeds as D
 from txnflow.streaming.tables import KeyedTable
 
@@ -88,12 +89,15 @@ def read_late_arrivals(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _incremental(
-    stream: DataFrame, events: str, checkpoint: str, available_now: bool,
+    stream: DataFrame, columns: Sequence[str], events: str, checkpoint: str, available_now: bool,
     on_batch: Callable[[DataFrame, DataFrame, int], None],
 ) -> StreamingQuery:
     """Merge each micro-batch into the curated event table, then let ``on_batch`` recompute the
     results that the batch changes from the curated events.
 
+    The event table is the job's own store: it keeps the transaction's id and times and those
+    ``columns`` that the results are made from.
+
     ``on_batch`` gets the arriving rows together with the stored versions of the same transactions,
     since a new version may have left another account, merchant or time. Those versions are written
     beside the stream's progress before the merge, so that a batch repeated after it still has them.
@@ -114,7 +118,8 @@ def _incremental(
         finally:
             df.unpersist()
 
-    return _run(stream.writeStream.foreachBatch(batch), checkpoint, available_now)
+    kept = stream.select("txn_id", "txn_ts", "ingest_ts", *columns)
+    return _run(kept.writeStream.foreachBatch(batch), checkpoint, available_now)
 
 
 def sessions_of(events: DataFrame, gap: str = "30min") -> DataFrame:
@@ -159,10 +164,10 @@ def start_sessions(
         inside = ev.join(span, "account_id").where(
             (F.col("txn_ts") >= F.col("_lo")) & (F.col("txn_ts") <= F.col("_hi"))
         ).drop("_lo", "_hi")
-        fresh = sessions_of(inside, gap)
+        fresh = sessions_of(materialize(inside), gap)
         table_.replace_keys(fresh, scope, ["account_id", "session_start"], batch_id)
 
-    return _incremental(stream, events, checkpoint, available_now, on_batch)
+    return _incremental(stream, ["account_id", "amount"], events, checkpoint, available_now, on_batch)
 
 
 def read_sessions(spark: SparkSession, table: str) -> DataFrame:
@@ -193,8 +198,8 @@ def start_repeat_alerts(
             (epoch_micros("txn_ts") >= F.col("_from")) & (epoch_micros("txn_ts") <= F.col("_to"))
         )
         lo_edge = F.col("_from") + F.lit(t_us)
-        x = R.with_gap_and_same_amount(near)
-        judged = x.where(epoch_micros("txn_ts") >= lo_edge)
+        x = R.with_gap_and_same_amount(materialize(near))
+        judged = materialize(x.where(epoch_micros("txn_ts") >= lo_edge))
         alerts = judged.where(R.repeat_condition(threshold_s)).select(
             "txn_id", "previous_txn_id", "account_id", "merchant_id", "amount", "gap_s"
         )
@@ -202,7 +207,7 @@ def start_repeat_alerts(
             alerts, judged.select("txn_id"), ["txn_id"], batch_id
         )
 
-    return _incremental(stream, events, checkpoint, available_now, on_batch)
+    return _incremental(stream, [*pair, "amount"], events, checkpoint, available_now, on_batch)
 
 
 def read_repeat_alerts(spark: SparkSession, table: str) -> DataFrame:
@@ -224,7 +229,7 @@ def start_reversal_matching(stream: DataFrame, events: str, table: str, checkpoi
             pairs, touched, REVERSAL_KEY, batch_id
         )
 
-    return _incremental(stream, events, checkpoint, available_now, on_batch)
+    return _incremental(stream, [*REVERSAL_KEY, "txn_type"], events, checkpoint, available_now, on_batch)
 
 
 def read_reversal_pairs(spark: SparkSession, table: str) -> DataFrame:
@@ -246,7 +251,7 @@ def start_rolling_spend(
         scoped = ev.join(since, "account_id").where(
             epoch_micros("txn_ts") > epoch_micros("_from") - F.lit(width)
         )
-        rolled = add_rolling_time(scoped, ["account_id"], "amount", window, "_spend", outputs=("sum", "count"))
+        rolled = add_rolling_time(materialize(scoped), ["account_id"], "amount", window, "_spend", outputs=("sum", "count"))
         fresh = rolled.where(F.col("txn_ts") >= F.col("_from")).select(
             "txn_id", "account_id", "txn_ts",
             F.col("_spend_sum").cast("decimal(28,2)").alias("spend_1d"),
@@ -254,7 +259,7 @@ def start_rolling_spend(
         )
         KeyedTable(changed.sparkSession, table, ["txn_id"]).upsert(fresh, batch_id)
 
-    return _incremental(stream, events, checkpoint, available_now, on_batch)
+    return _incremental(stream, ["account_id", "amount"], events, checkpoint, available_now, on_batch)
 
 
 def read_rolling_spend(spark: SparkSession, table: str) -> DataFrame:

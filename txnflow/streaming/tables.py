@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from txnflow.session import materialize
+
 BATCH = "batch"
 DELETED = "_deleted"
 
@@ -87,6 +89,8 @@ class KeyedTable:
         old = self.read(before_batch=batch_id)
         parts = [fresh]
         if old is not None:
+            # Written and compared with the earlier rows, so worked out once.
+            parts[0] = fresh = materialize(fresh)
             old_in_scope = old.join(scope, _null_safe(old, scope, scope_cols), "left_semi")
             gone = old_in_scope.join(fresh.select(*self.keys), _null_safe(old_in_scope, fresh, self.keys), "left_anti")
             parts.append(gone.select(*fresh.columns).withColumn(DELETED, F.lit(True)))
