@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 
 from txnflow.operators import features as X
 from txnflow.operators import models as M
+from txnflow.plans.base import txns
+from txnflow.plans.models import FoldData, score_months
+from txnflow.sources.tables import read_table
 
 
 def test_least_squares_matches_numpy(spark):
@@ -86,3 +89,19 @@ def test_saved_run_scores_new_rows_as_before(spark, scratch):
         again = M.load_run(spark, f"{scratch}/{model}", model)
         old, new = (sorted(map(tuple, M.score_rows(r, df, ["id"], 0.5).collect())) for r in (run, again))
         assert old == new and len(old) == 80
+
+
+def test_preprocessing_learns_from_one_order(spark, monkeypatch):
+    """Medians, and the quartiles after nulls are filled with them, come from the same few values of each column."""
+    monkeypatch.setattr(X, "column_quantiles", lambda *args: pytest.fail("a column was put in order twice"))
+    for n in (5, 6, 7, 40, 20_011):
+        x = F.xxhash64("id") / 1e12
+        df = spark.range(n).select(
+            x.alias("x"), F.when(F.col("id") % 5 < 2, x).alias("gaps"), F.when(F.col("id") % 4 > 0, F.col("id") % 3).cast("double").alias("ties")
+        )
+        prep = X.fit_numeric_preprocess(df, df.columns)
+        given = df.toPandas()
+        assert prep.imputer.medians == pytest.approx(given.median().to_dict())
+        filled = given.fillna(given.median())
+        assert prep.scaler.centers == pytest.approx(filled.median().to_dict())
+        assert prep.scaler.ranges == pytest.approx((filled.quantile(0.75) - filled.quantile(0.25)).to_dict())

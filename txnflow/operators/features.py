@@ -14,7 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnflow.operators.quantiles import column_quantiles
+from txnflow.operators.quantiles import ColumnOrder, column_quantiles, fill_order
+
+QUARTILES = (0.25, 0.5, 0.75)
 
 
 # ---------------------------------------------------------------- one-hot levels
@@ -107,8 +109,9 @@ class MedianImputerModel:
         return df.withColumns(filled).drop(*empty)
 
 
-def fit_median_imputer(df: DataFrame, cols: Sequence[str]) -> MedianImputerModel:
-    q = column_quantiles(df, cols, [0.5])
+def fit_median_imputer(df: DataFrame, cols: Sequence[str], order: ColumnOrder | None = None) -> MedianImputerModel:
+    """``order`` may hold what :func:`fill_order` has found in ``df`` already."""
+    q = order.quantiles(cols, [0.5]) if order else column_quantiles(df, cols, [0.5])
     return MedianImputerModel({c: q[c][0] for c in cols})
 
 
@@ -125,8 +128,9 @@ class RobustScalerModel:
         })
 
 
-def fit_robust_scaler(df: DataFrame, cols: Sequence[str]) -> RobustScalerModel:
-    q = column_quantiles(df, cols, [0.25, 0.5, 0.75])
+def fit_robust_scaler(df: DataFrame, cols: Sequence[str], order: ColumnOrder | None = None) -> RobustScalerModel:
+    """``order`` may hold what :func:`fill_order` found in the rows before their nulls were filled with medians."""
+    q = order.filled_quantiles(cols, QUARTILES) if order else column_quantiles(df, cols, QUARTILES)
     centers, ranges = {}, {}
     for c in cols:
         q25, q50, q75 = q[c]
@@ -194,7 +198,9 @@ def fit_numeric_preprocess(
 ) -> NumericPreprocessModel:
     if degree not in (1, 2):
         raise ValueError("degree must be 1 or 2")
-    imputer = fit_median_imputer(train, cols)
+    # Filling nulls with the median moves the other values by a known number of places, so both steps learn from one order.
+    order = fill_order(train, cols, QUARTILES) if scale else None
+    imputer = fit_median_imputer(train, cols, order)
     kept = [c for c in cols if imputer.medians[c] is not None]
-    scaler = fit_robust_scaler(imputer.transform(train.select(*cols)), kept) if scale else None
+    scaler = fit_robust_scaler(imputer.transform(train.select(*cols)), kept, order) if scale else None
     return NumericPreprocessModel(tuple(cols), tuple(names or cols), imputer, scaler, degree)

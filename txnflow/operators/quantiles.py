@@ -14,7 +14,7 @@ work is done on (group, value, weight) rows:
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -100,76 +100,118 @@ def exact_quantiles_long(
     )
 
 
+def _quantile(at: Callable[[int], float], n: int, prob: float) -> float | None:
+    """The value at position ``prob·(n-1)``, interpolated; ``at`` gives the value at a whole position."""
+    place = prob * (n - 1)
+    low, high = at(math.floor(place)), at(math.ceil(place))
+    value = low + (place - math.floor(place)) * (high - low)
+    return None if math.isnan(value) else value
+
+
+def _places(n: int, probs: Sequence[float]) -> set[int]:
+    return {side(p * (n - 1)) for p in probs for side in (math.floor, math.ceil)}
+
+
 def column_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list[float | None]]:
     """Exact interpolated quantiles of ``cols`` as scalars, null for a column without values.
 
-    A first pass estimates two values close around each quantile. The second counts every value between them by
-    itself and all others together, as one group for each gap, so hardly any rows are shuffled and the counts still
-    give each position exactly. If an estimate is so far off that a position lies deep within a gap, all values are
-    put in order instead."""
-    values = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).persist()
-    try:
-        return _column_quantiles(values, probs)
-    finally:
-        values.unpersist()
-
-
-def _column_quantiles(values: DataFrame, probs: Sequence[float]) -> dict[str, list[float | None]]:
-    cols = values.columns
-    around = [min(max(p + side * 2 / ACCURACY, 0.0), 1.0) for p in probs for side in (-1, 1)]
-    estimates = [F.percentile_approx(c, around, ACCURACY).alias(f"near{i}") for i, c in enumerate(cols)]
-    found = values.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(cols)], *estimates).first()
-    counts = {c: found[f"n{i}"] for i, c in enumerate(cols)}
-    near = {c: list(zip(found[f"near{i}"][::2], found[f"near{i}"][1::2])) for i, c in enumerate(cols) if counts[c]}
-    places = {c: [p * (counts[c] - 1) for p in probs] for c in near}
-    wanted = {c: {side(place) for place in places[c] for side in (math.floor, math.ceil)} for c in near}
-    at = _values_at(values, near, wanted) if near else {}
-
-    missed = [c for c in near if any((c, i) not in at for i in wanted[c])]
-    sorted_out = _sorted_quantiles(values, missed, probs) if missed else {}
-
-    def quantile(c: str, i: int) -> float | None:
-        if c not in near:
-            return None
-        if c in sorted_out:
-            return sorted_out[c][i]
-        place = places[c][i]
-        low, high = at[c, math.floor(place)], at[c, math.ceil(place)]
-        return low + (place - math.floor(place)) * (high - low)
-
-    result = {c: [quantile(c, i) for i in range(len(probs))] for c in cols}
-    return {c: [None if v is None or math.isnan(v) else v for v in vs] for c, vs in result.items()}
-
-
-def _values_at(
-    values: DataFrame, near: dict[str, list[tuple[float, float]]], wanted: dict[str, set[int]]
-) -> dict[tuple[str, int], float]:
-    """``(column, position)`` to the value there, for the ``wanted`` positions inside or next to the ranges ``near``."""
-    placed = []
-    for c, ranges in near.items():
-        v = F.col(c)
-        gap = reduce(Column.__add__, [(v >= F.lit(lo)).cast("int") + (v > F.lit(hi)).cast("int") for lo, hi in ranges])
-        inside = reduce(Column.__or__, [v.between(F.lit(lo), F.lit(hi)) for lo, hi in ranges])
-        placed.append(F.struct(F.lit(c).alias("of"), gap.alias("gap"), F.when(inside, v).alias("own"), v.alias("value")))
-    groups = values.select(F.inline(F.array(*placed))).where("value IS NOT NULL").groupBy("of", "gap", "own").agg(
-        F.count(F.lit(1)).alias("n"), F.min("value").alias("first"), F.max("value").alias("last")
+    ``df`` is read several times, see :class:`ColumnOrder`."""
+    order = ColumnOrder(df, cols, lambda n, nulls: _places(n, probs))
+    return order.quantiles(cols, probs)
+
+
+def fill_order(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> ColumnOrder:
+    """The order of ``cols`` for their medians and for ``probs`` after their nulls are filled with the medians."""
+
+    def places(n: int, nulls: int) -> set[int]:
+        filled = _places(n + nulls, probs)
+        return _places(n, [0.5]) | {i for i in filled if i < n} | {i - nulls for i in filled if i >= nulls}
+
+    return ColumnOrder(df, cols, places)
+
+
+class ColumnOrder:
+    """The values at a few places in the order of each column.
+
+    ``places`` names them from the column's numbers of values and of nulls. After a count, a pass over ``df``
+    estimates two values close around each place. The next ones count the values below and each value between them,
+    so hardly any rows are shuffled and the counts still give each place exactly. If an estimate is so far off that
+    a place lies elsewhere, all values of the column are put in order instead."""
+
+    def __init__(self, df: DataFrame, cols: Sequence[str], places: Callable[[int, int], set[int]]):
+        values = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+        found = values.agg(F.count(F.lit(1)), *[F.count(c) for c in cols]).first()
+        self.counts = dict(zip(cols, found[1:]))
+        self.nulls = {c: found[0] - n for c, n in self.counts.items()}
+        wanted = {c: sorted(places(n, self.nulls[c])) for c, n in self.counts.items() if n}
+        self.values = _values_at(values, wanted, self.counts) if wanted else {}
+        missed = {c: [i for i in at if (c, i) not in self.values] for c, at in wanted.items()}
+        for c, at in missed.items():
+            if at:
+                self.values |= _sorted_values(values, c, at, self.counts[c])
+
+    def quantiles(self, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list[float | None]]:
+        """Of the values as they are; null for a column without values."""
+        return {c: [_quantile(lambda i: self.values[c, i], n, p) if (n := self.counts[c]) else None for p in probs] for c in cols}
+
+    def filled_quantiles(self, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list[float | None]]:
+        """Of the values after the nulls are filled with the column's median. Each column needs one."""
+        medians = self.quantiles(cols, [0.5])
+
+        def at(c: str, i: int) -> float:
+            # As many medians as there were nulls stand between the smaller and the greater values.
+            n, nulls, median = self.counts[c], self.nulls[c], medians[c][0]
+            if i < n and self.values[c, i] < median:
+                return self.values[c, i]
+            if i >= nulls and not self.values[c, i - nulls] <= median:
+                return self.values[c, i - nulls]
+            return median
+
+        return {c: [_quantile(lambda i: at(c, i), self.counts[c] + self.nulls[c], p) for p in probs] for c in cols}
+
+
+def _values_at(values: DataFrame, wanted: dict[str, list[int]], counts: dict[str, int]) -> dict[tuple[str, int], float]:
+    """``(column, place)`` to the value there, for those ``wanted`` places that the estimates come close to."""
+    share = lambda c, i, off: min(max((i + 0.5) / counts[c] + off / ACCURACY, 0.0), 1.0)
+    around = {c: [share(c, i, off) for i in at for off in (-2, 2)] for c, at in wanted.items()}
+    near = values.agg(*[F.percentile_approx(c, shares, ACCURACY) for c, shares in around.items()]).first()
+    ranges = {c: _joined(list(zip(found[::2], found[1::2]))) for c, found in zip(wanted, near)}
+
+    below = [F.count_if(F.col(c) < F.lit(low)) for c, spans in ranges.items() for low, _ in spans]
+    starts = iter(values.agg(*below).first())
+    start = {(c, low): next(starts) for c, spans in ranges.items() for low, _ in spans}
+
+    inside = {c: reduce(Column.__or__, [F.col(c).between(F.lit(low), F.lit(high)) for low, high in spans]) for c, spans in ranges.items()}
+    kept = F.array(*[F.struct(F.lit(c).alias("of"), F.when(held, F.col(c)).alias("value")) for c, held in inside.items()])
+    # Most rows have no value near a quantile and are left out before anything is made of them.
+    close = values.where(reduce(Column.__or__, inside.values())).select(F.inline(kept)).where("value IS NOT NULL")
+    weights = close.groupBy("of", "value").agg(F.count(F.lit(1)).alias("n"))
+    span = reduce(
+        lambda rest, r: F.when((F.col("of") == r[0]) & F.col("value").between(F.lit(r[1]), F.lit(r[2])), F.lit(r[1])).otherwise(rest),
+        [(c, *r) for c, spans in ranges.items() for r in spans], F.lit(None).cast("double"),
+    )
+    # One row for each value near a quantile: a few thousandths of the rows at most.
+    upto = F.sum("n").over(Window.partitionBy("of", "low").orderBy("value"))
+    first = reduce(
+        lambda rest, s: F.when((F.col("of") == s[0][0]) & (F.col("low") == F.lit(s[0][1])), F.lit(s[1])).otherwise(rest), start.items(), F.lit(0)
     )
-    # One row for each gap and each value near a quantile: a few thousandths of the rows at most.
-    ordered = groups.withColumn("upto", F.sum("n").over(Window.partitionBy("of").orderBy("first")))
-    holds = [
-        (F.col("of") == c) & (F.col("upto") - F.col("n") <= i) & (F.col("upto") > i) for c in wanted for i in wanted[c]
-    ]
-    at = {}
-    for r in ordered.where(reduce(Column.__or__, holds)).collect():
-        for i in wanted[r["of"]]:
-            if r["first"] == r["last"] and r["upto"] - r["n"] <= i < r["upto"] or i == r["upto"] - r["n"]:
-                at[r["of"], i] = r["first"]
-            elif i == r["upto"] - 1:
-                at[r["of"], i] = r["last"]
-    return at
-
-
-def _sorted_quantiles(values: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list[float]]:
-    pairs = [F.struct(F.lit(c).alias("g"), F.col(c).alias("v")) for c in cols]
-    found = exact_quantiles_long(values.select(F.inline(F.array(*pairs))), "g", "v", probs)
-    return {r["g"]: [r[q] for q in _names(probs)] for r in found.collect()}
+    ordered = weights.withColumn("low", span).withColumn("upto", upto + first)
+    holds = [(F.col("of") == c) & (F.col("upto") - F.col("n") <= i) & (F.col("upto") > i) for c, at in wanted.items() for i in at]
+    rows = ordered.where(reduce(Column.__or__, holds)).collect()
+    return {(r["of"], i): r["value"] for r in rows for i in wanted[r["of"]] if r["upto"] - r["n"] <= i < r["upto"]}
+
+
+def _joined(ranges: list[tuple[float, float]]) -> list[tuple[float, float]]:
+    """The ranges in order, with those that overlap made one."""
+    joined: list[tuple[float, float]] = []
+    for low, high in ranges:
+        if joined and low <= joined[-1][1]:
+            low, high = joined[-1][0], max(joined.pop()[1], high)
+        joined.append((low, high))
+    return joined
+
+
+def _sorted_values(values: DataFrame, col: str, places: Sequence[int], n: int) -> dict[tuple[str, int], float]:
+    pairs = values.select(F.lit(col).alias("g"), F.col(col).alias("v"))
+    found = exact_quantiles_long(pairs, "g", "v", [i / max(n - 1, 1) for i in places]).first()
+    return {(col, i): found[q] for i, q in zip(places, _names(places))}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from txnflow.functions.scalars import ratio_or_zero, threshold_labels as to_labels
 from txnflow.operators import features as X
 from txnflow.plans.base import CURRENT_TXNS_CTE, txns
+from txnflow.session import materialize
 
 ONE_HOT_COLUMNS = ("txn_type", "pos_entry_mode", "merchant_category")
 ONE_HOT_FIT_BEFORE = dt.datetime(2025, 10, 1)
@@ -113,7 +114,8 @@ def one_hot_apply(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _numeric(cur: DataFrame) -> DataFrame:
-    return cur.select("txn_id", *[F.col(c).cast("double").alias(c) for c in NUMERIC])
+    """The numeric columns as doubles, written once: fitting reads them several times."""
+    return materialize(cur.select("txn_id", *[F.col(c).cast("double").alias(c) for c in NUMERIC]))
 
 
 def impute_median(spark: SparkSession, folder: str) -> DataFrame:
