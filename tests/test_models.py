@@ -105,3 +105,10 @@ def test_preprocessing_learns_from_one_order(spark, monkeypatch):
         filled = given.fillna(given.median())
         assert prep.scaler.centers == pytest.approx(filled.median().to_dict())
         assert prep.scaler.ranges == pytest.approx((filled.quantile(0.75) - filled.quantile(0.25)).to_dict())
+
+
+def test_fitting_keeps_no_copy_of_the_terms(spark, monkeypatch):
+    df = spark.createDataFrame([(float(i % 7), i % 2) for i in range(60)], "x double, label int")
+    monkeypatch.setattr(type(df), "persist", lambda *args: pytest.fail("the terms were cached"))
+    for model in M.ESTIMATORS:
+        assert M.fit_run(df, ["x"], ["x"], model, {}).terms == ["t_x", "t_x_x"]

@@ -103,12 +103,8 @@ def fit_run(
     assembled = VectorAssembler(inputCols=terms, outputCol="features").transform(
         prep.transform(train, keep=[F.col(label).cast("double").alias("label")])
     ).select("features", "label")
-    assembled = assembled.persist()
-    try:
-        fitted = ESTIMATORS[model](params).fit(assembled)
-    finally:
-        assembled.unpersist()
-    return FittedRun(prep, fitted, terms)
+    # Not cached here: least squares takes one pass, and logistic regression keeps blocks of its own.
+    return FittedRun(prep, ESTIMATORS[model](params).fit(assembled), terms)
 
 
 def score_rows(
