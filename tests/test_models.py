@@ -112,3 +112,11 @@ def test_fitting_keeps_no_copy_of_the_terms(spark, monkeypatch):
     monkeypatch.setattr(type(df), "persist", lambda *args: pytest.fail("the terms were cached"))
     for model in M.ESTIMATORS:
         assert M.fit_run(df, ["x"], ["x"], model, {}).terms == ["t_x", "t_x_x"]
+
+
+def test_folds_read_only_their_own_rows(spark, sf001):
+    data = FoldData(spark, sf001)
+    parts = lambda rows: {int(r[0]) for r in rows.select(F.regexp_extract(F.input_file_name(), "part=([0-9])", 1)).distinct().collect()}
+    for fold in range(5):
+        train, test = data.sets(fold)
+        assert parts(train) == set(range(fold + 1)) and parts(test) == {fold + 1}

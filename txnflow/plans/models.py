@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,26 +29,26 @@ def numeric_features(features: dict[str, str]) -> list[Column]:
 
 
 class FoldData:
-    """The current transactions with their account rank, features and 0/1 label, materialised
-    once (a checkpoint in the shared folder) and sliced per fold."""
+    """The current transactions with their account rank, features and 0/1 label, written once and sliced per fold.
+
+    Accounts between two folds' starts lie in a folder of their own (``part``), so a fold reads only its own rows and,
+    of those, only the columns it uses."""
 
     def __init__(self, spark: SparkSession, folder: str, features: dict[str, str] | None = None):
         cur = txns(spark, folder)
         ranks, n = ranked_accounts(cur)
-        self.plan = S.fold_plan(n, K_SPLITS)
-        self.rows = (
-            cur.join(ranks.select("account_id", "rank"), "account_id")
-            .select(
-                "txn_id", "rank", *numeric_features(features or {c: c for c in NUMERIC}),
-                F.col("is_fraud").cast("int").alias("label"),
-            )
-            .checkpoint(eager=True)
+        plan = S.fold_plan(n, K_SPLITS)
+        part = reduce(Column.__add__, [(F.col("rank") >= f.start).cast("int") for f in plan])
+        rows = cur.join(ranks.select("account_id", "rank"), "account_id").select(
+            "txn_id", *numeric_features(features or {c: c for c in NUMERIC}), F.col("is_fraud").cast("int").alias("label"), part.alias("part")
         )
+        path = work_path(spark, "folds")
+        rows.write.partitionBy("part").parquet(path)
+        self.rows = spark.read.schema(rows.schema).parquet(path)
 
     def sets(self, fold: int) -> tuple[DataFrame, DataFrame]:
-        f = self.plan[fold]
-        r = F.col("rank")
-        return self.rows.where(r < f.start), self.rows.where((r >= f.start) & (r < f.start + f.size))
+        part = F.col("part")
+        return self.rows.where(part <= fold), self.rows.where(part == fold + 1)
 
 
 def fit_and_score(spark: SparkSession, folder: str) -> DataFrame:
