@@ -120,3 +120,9 @@ def test_folds_read_only_their_own_rows(spark, sf001):
     for fold in range(5):
         train, test = data.sets(fold)
         assert parts(train) == set(range(fold + 1)) and parts(test) == {fold + 1}
+
+
+def test_months_are_read_apart(spark, sf001, scratch):
+    rows, _ = score_months(txns(spark, sf001), read_table(spark, sf001, "chargebacks"), scratch)
+    files = rows.select(F.regexp_extract(F.input_file_name(), "month=([0-9-]+)", 1).alias("folder"), F.col("month").cast("string").alias("month"))
+    assert files.where("folder <> month").count() == 0 and files.distinct().count() > 1

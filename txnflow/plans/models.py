@@ -174,19 +174,20 @@ def score_months(current: DataFrame, chargebacks: DataFrame, path: str, parallel
     """Score each month's transactions, the first month's excepted, by a model fitted on what was known when the month began.
 
     Returns the transactions with the time ``known_ts`` of their first fraud report, and ``label, money, score, month``.
-    The models are saved below ``path``/models by month, the scored rows below ``path``/scores."""
+    The models are saved below ``path``/models by month, the rows below ``path``/rows and their scores below ``path``/scores."""
     spark = current.sparkSession
-    rows = materialize(
-        current.join(fraud_reports(chargebacks), "txn_id", "left").select(
-            "txn_id", "txn_ts", "known_ts", "is_fraud", F.trunc("txn_ts", "month").alias("month"),
-            F.col("amount").cast("decimal(18,2)").alias("money"), *numeric_features(FRAUD_FEATURES),
-        )
+    known = current.join(fraud_reports(chargebacks), "txn_id", "left").select(
+        "txn_id", "txn_ts", "known_ts", "is_fraud", F.trunc("txn_ts", "month").alias("month"),
+        F.col("amount").cast("decimal(18,2)").alias("money"), *numeric_features(FRAUD_FEATURES),
     )
+    # By month, so that each model reads only the months before its own.
+    known.hint("rebalance", "month").write.partitionBy("month").parquet(f"{path}/rows")
+    rows = spark.read.schema(known.schema).parquet(f"{path}/rows")
     months = [r["month"] for r in rows.where("month IS NOT NULL").select("month").distinct().orderBy("month").collect()]
 
     def one(month) -> None:
         known = F.coalesce(F.col("known_ts") < F.lit(month), F.lit(False)).cast("int")
-        train = rows.where(F.col("txn_ts") < F.lit(month)).withColumn("label", known)
+        train = rows.where(F.col("month") < F.lit(month)).withColumn("label", known)
         model = scoring.fit_ridge(train, list(FRAUD_FEATURES), {})
         model.save(spark, f"{path}/models/{month}")
         test = model.transform(rows.where(F.col("month") == F.lit(month)))
