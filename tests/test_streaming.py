@@ -129,3 +129,24 @@ def test_small_files_share_a_micro_batch(spark, scratch):
     J.start_landed_files(lines, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
     assert sorted(r.txn_id for r in J.read_landed_records(spark, f"{scratch}/out").collect()) == list(range(6))
     assert os.listdir(f"{scratch}/out/files") == ["batch=0"]
+
+
+def late(i, day, minute, amount):
+    return (i, 1, 9, t(10, minute, 0, day), t(11, i, 0, day), Decimal(amount), "PURCHASE", False)
+
+
+# Made up for the test: equal charges on days 1, 10 and 20, then one more row each of days 1 and 20 that comes late.
+LATE = [
+    [late(1, 1, 0, 5), late(2, 1, 1, 5), late(3, 10, 0, 5), late(4, 10, 1, 5), late(5, 20, 0, 5), late(6, 20, 1, 5)],
+    [late(7, 1, 2, 5), late(8, 20, 0, 7)],
+]
+
+
+def test_late_rows_leave_distant_alerts_alone(spark, scratch, monkeypatch):
+    monkeypatch.setattr("tests.test_streaming.WAVES", LATE)
+    seen = []
+    gaps = J.R.with_gap_and_same_amount
+    monkeypatch.setattr(J.R, "with_gap_and_same_amount", lambda df: gaps(seen.append({r.txn_id for r in df.collect()}) or df))
+    replay(spark, scratch, lambda s: J.start_repeat_alerts(s, f"{scratch}/ev", f"{scratch}/al", f"{scratch}/ck", threshold_s=90))
+    alerts = {(r.txn_id, r.previous_txn_id) for r in J.read_repeat_alerts(spark, f"{scratch}/al").collect()}
+    assert alerts == {(2, 1), (7, 2), (4, 3)} and seen[1] == {2, 5, 6, 7, 8}

@@ -38,29 +38,34 @@ def merge_latest(
     key: str = "txn_id",
     version: str = "ingest_ts",
     event_ts: str = "txn_ts",
+    replaced: DataFrame | None = None,
 ) -> None:
-    """Upsert ``batch`` into the curated parquet table at ``path``, keyed by ``key``."""
+    """Upsert ``batch`` into the curated parquet table at ``path``, keyed by ``key``.
+
+    ``replaced`` may hold the stored versions of the arriving keys, so that they are not looked up again."""
     checkpoint_dir(spark)
     cols = batch.columns
-    staged = latest_versions(batch, key, version).withColumn(PARTITION_COL, F.to_date(event_ts))
+    dated = batch.withColumn(PARTITION_COL, F.to_date(event_ts))
     writer_opts = {"partitionOverwriteMode": "dynamic"}
     if not _exists(spark, path):
+        staged = latest_versions(dated, key, version)
         staged.hint("rebalance", PARTITION_COL).write.mode("overwrite").options(**writer_opts).partitionBy(PARTITION_COL).parquet(path)
         return
     current = spark.read.parquet(path)
-    keys = staged.select(key).distinct()
+    if replaced is None:
+        replaced = current.join(batch.select(key), key, "left_semi")
     # Dates holding older versions of the arriving keys: one small list of dates.
-    old_dates = current.join(keys, key, "left_semi").select(PARTITION_COL)
-    dates = {r[0] for r in staged.select(PARTITION_COL).union(old_dates).distinct().collect()}
+    old_dates = {r[0] for r in replaced.select(F.to_date(event_ts)).distinct().collect()}
+    dates = old_dates | {r[0] for r in dated.select(PARTITION_COL).distinct().collect()}
     chosen = F.col(PARTITION_COL).isin([d for d in dates if d is not None])
     touched = current.where(chosen | F.col(PARTITION_COL).isNull() if None in dates else chosen)
-    merged = latest_versions(touched.select(*cols, PARTITION_COL).unionByName(staged), key, version)
+    merged = latest_versions(touched.select(*cols, PARTITION_COL).unionByName(dated), key, version)
     # Cut the lineage to the files about to be overwritten before writing over them.
     # Each date's rows lie together, or every task would write a file for every date.
     merged = merged.hint("rebalance", PARTITION_COL).checkpoint(eager=True)
     merged.write.mode("overwrite").options(**writer_opts).partitionBy(PARTITION_COL).parquet(path)
     # A partitioned write leaves alone the dates it has no rows for.
-    emptied = dates - {r[0] for r in merged.select(PARTITION_COL).distinct().collect()}
+    emptied = old_dates - {r[0] for r in merged.select(PARTITION_COL).distinct().collect()}
     nothing = merged.drop(PARTITION_COL).limit(0)
     for date in emptied:
         nothing.write.mode("overwrite").parquet(f"{path}/{PARTITION_COL}={date or NO_DATE}")

@@ -8,9 +8,10 @@ resumes after the last committed micro-batch.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.utils import AnalysisException
@@ -18,10 +19,10 @@ from pyspark.sql.utils import AnalysisException
 from txnflow.functions.timecols import MICROS_PER_SECOND, duration_micros, epoch_micros
 from txnflow.operators import repeats as R
 from txnflow.operators import reversals as V
-from txnflow.operators.curation import merge_latest
+from txnflow.operators.curation import PARTITION_COL, merge_latest
 from txnflow.operators.rolling import add_rolling_time
 from txnflow.operators.sessions import sessions
-from txnflow.session import materialize
+from txnflow.session import materialize, work_path
 from txnflow.sources import feeds as D
 from txnflow.streaming.tables import KeyedTable
 
@@ -110,11 +111,11 @@ def _incremental(
             path = f"{checkpoint}/replaced/{batch_id}"
             replaced, stored = _read_or_none(spark, path), _read_or_none(spark, events)
             if replaced is None:
-                old = df.limit(0) if stored is None else stored.join(df.select("txn_id"), "txn_id", "left_semi").select(*df.columns)
+                old = df.limit(0) if stored is None else _stored_versions(stored, df).select(*df.columns)
                 old.write.mode("overwrite").parquet(path)
                 replaced = spark.read.parquet(path)
-            merge_latest(spark, events, df)
-            on_batch(df.unionByName(replaced), spark.read.parquet(events).drop("event_date"), batch_id)
+            merge_latest(spark, events, df, replaced=replaced)
+            on_batch(df.unionByName(replaced), spark.read.parquet(events), batch_id)
         finally:
             df.unpersist()
 
@@ -122,6 +123,34 @@ def _incremental(
     return _run(kept.writeStream.foreachBatch(batch), checkpoint, available_now)
 
 
+def _stored_versions(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    """The rows of ``stored`` whose transactions arrive again.
+
+    Few do, so only ids are compared at first."""
+    found = _written(stored.select("txn_id").join(arriving.select("txn_id"), "txn_id", "left_semi"), "resent")
+    return stored.join(found, "txn_id", "left_semi")
+
+
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` as a table of their own. Its size tells Spark whether it must shuffle what is joined with them."""
+    path = work_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _near_changes(changed: DataFrame, events: DataFrame, reach_us: int) -> tuple[DataFrame, Column]:
+    """The events on the dates that decide results near ``changed``, and the condition for those to be decided anew.
+
+    A change reaches results up to ``reach_us`` after it, and each result depends on events up to ``reach_us`` before
+    it. Only these dates are read from the event table."""
+    days = -(-reach_us // duration_micros("1D"))
+    touched = [r[0] for r in changed.select(F.to_date("txn_ts")).distinct().collect() if r[0] is not None]
+    decided = {d + dt.timedelta(i) for d in touched for i in range(days + 1)}
+    needed = {d - dt.timedelta(i) for d in decided for i in range(days + 1)}
+    near = events.where(F.col(PARTITION_COL).isin(sorted(needed))).drop(PARTITION_COL)
+    return near, F.to_date("txn_ts").isin(sorted(decided))
+
+
 def sessions_of(events: DataFrame, gap: str = "30min") -> DataFrame:
     """Activity sessions per account (see :mod:`txnflow.operators.sessions`)."""
     return sessions(events, "account_id", "txn_ts", "txn_id", gap)
@@ -161,7 +190,7 @@ def start_sessions(
             )
         else:
             scope = spark.createDataFrame([], "account_id long, session_start timestamp_ntz")
-        inside = ev.join(span, "account_id").where(
+        inside = ev.drop(PARTITION_COL).join(span, "account_id").where(
             (F.col("txn_ts") >= F.col("_lo")) & (F.col("txn_ts") <= F.col("_hi"))
         ).drop("_lo", "_hi")
         fresh = sessions_of(materialize(inside), gap)
@@ -184,7 +213,7 @@ def start_repeat_alerts(
     An alert needs the immediately previous row of the pair to be less than ``threshold_s``
     earlier, so new rows spanning [lo, hi] can only change the alerts of rows in
     [lo, hi + threshold], and those depend only on rows from lo - threshold on. Each batch
-    re-reads just that slice of each touched (account, merchant) pair.
+    re-reads just that slice of each touched (account, merchant) pair, on the dates near its rows.
     """
     pair = ["account_id", "merchant_id"]
     t_us = int(round(threshold_s * MICROS_PER_SECOND))
@@ -194,12 +223,13 @@ def start_repeat_alerts(
             (epoch_micros(F.min("txn_ts")) - F.lit(t_us)).alias("_from"),
             (epoch_micros(F.max("txn_ts")) + F.lit(t_us)).alias("_to"),
         )
+        ev, decided = _near_changes(changed, ev, t_us)
         near = ev.join(span, pair).where(
             (epoch_micros("txn_ts") >= F.col("_from")) & (epoch_micros("txn_ts") <= F.col("_to"))
         )
         lo_edge = F.col("_from") + F.lit(t_us)
         x = R.with_gap_and_same_amount(materialize(near))
-        judged = materialize(x.where(epoch_micros("txn_ts") >= lo_edge))
+        judged = materialize(x.where(decided & (epoch_micros("txn_ts") >= lo_edge)))
         alerts = judged.where(R.repeat_condition(threshold_s)).select(
             "txn_id", "previous_txn_id", "account_id", "merchant_id", "amount", "gap_s"
         )
