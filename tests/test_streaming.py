@@ -150,3 +150,11 @@ def test_late_rows_leave_distant_alerts_alone(spark, scratch, monkeypatch):
     replay(spark, scratch, lambda s: J.start_repeat_alerts(s, f"{scratch}/ev", f"{scratch}/al", f"{scratch}/ck", threshold_s=90))
     alerts = {(r.txn_id, r.previous_txn_id) for r in J.read_repeat_alerts(spark, f"{scratch}/al").collect()}
     assert alerts == {(2, 1), (7, 2), (4, 3)} and seen[1] == {2, 5, 6, 7, 8}
+
+
+def test_late_rows_leave_distant_spend_alone(spark, scratch, monkeypatch):
+    monkeypatch.setattr("tests.test_streaming.WAVES", LATE)
+    replay(spark, scratch, lambda s: J.start_rolling_spend(s, f"{scratch}/ev", f"{scratch}/r", f"{scratch}/ck"))
+    spend = {r.txn_id: r.spend_1d for r in J.read_rolling_spend(spark, f"{scratch}/r").collect()}
+    assert spend == {1: 5, 2: 10, 7: 15, 3: 5, 4: 10, 5: 5, 8: 12, 6: 17}
+    assert {r.txn_id for r in spark.read.parquet(f"{scratch}/r/batch=1").collect()} == {7, 5, 8, 6}

@@ -272,17 +272,18 @@ def start_rolling_spend(
     stream: DataFrame, events: str, table: str, checkpoint: str, window: str = "1D", available_now: bool = True
 ) -> StreamingQuery:
     """Per account spend over the trailing ``window``, kept current per transaction: a micro-batch
-    recomputes the rows of the touched accounts from its earliest event time on, reading one
+    recomputes the rows of the touched accounts up to one window after its events, reading one
     window further back for their frames."""
     width = duration_micros(window)
 
     def on_batch(changed, ev, batch_id):
         since = changed.groupBy("account_id").agg(F.min("txn_ts").alias("_from"))
+        ev, decided = _near_changes(changed, ev, width)
         scoped = ev.join(since, "account_id").where(
             epoch_micros("txn_ts") > epoch_micros("_from") - F.lit(width)
         )
         rolled = add_rolling_time(materialize(scoped), ["account_id"], "amount", window, "_spend", outputs=("sum", "count"))
-        fresh = rolled.where(F.col("txn_ts") >= F.col("_from")).select(
+        fresh = rolled.where(decided & (F.col("txn_ts") >= F.col("_from"))).select(
             "txn_id", "account_id", "txn_ts",
             F.col("_spend_sum").cast("decimal(28,2)").alias("spend_1d"),
             F.col("_spend_count").alias("count_1d"),
