@@ -158,3 +158,12 @@ def test_late_rows_leave_distant_spend_alone(spark, scratch, monkeypatch):
     spend = {r.txn_id: r.spend_1d for r in J.read_rolling_spend(spark, f"{scratch}/r").collect()}
     assert spend == {1: 5, 2: 10, 7: 15, 3: 5, 4: 10, 5: 5, 8: 12, 6: 17}
     assert {r.txn_id for r in spark.read.parquet(f"{scratch}/r/batch=1").collect()} == {7, 5, 8, 6}
+
+
+def test_only_keys_with_a_reversal_are_matched(spark, scratch, monkeypatch):
+    seen = []
+    pairs = J.V.reversed_pairs
+    monkeypatch.setattr(J.V, "reversed_pairs", lambda df: pairs(seen.append({r.txn_id for r in df.collect()}) or df))
+    replay(spark, scratch, lambda s: J.start_reversal_matching(s, f"{scratch}/ev", f"{scratch}/p", f"{scratch}/ck"))
+    assert seen == [set(), {3, 5}]
+    assert [(r.txn_id, r.reversal_txn_id) for r in J.read_reversal_pairs(spark, f"{scratch}/p").collect()] == [(3, 5)]

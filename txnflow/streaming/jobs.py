@@ -248,12 +248,15 @@ def read_repeat_alerts(spark: SparkSession, table: str) -> DataFrame:
 
 def start_reversal_matching(stream: DataFrame, events: str, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Reversal pairs of the keys a micro-batch touches (new rows' keys and the keys of the
-    versions they replace) are recomputed, whichever side arrived first."""
+    versions they replace) are recomputed, whichever side arrived first. Few keys have a reversal, so
+    these are found first and only their transactions are compared."""
 
     def on_batch(changed, ev, batch_id):
         touched = changed.select(*REVERSAL_KEY).distinct()
-        cond = [ev[k].eqNullSafe(touched[k]) for k in REVERSAL_KEY]
-        scoped = ev.join(touched, cond, "left_semi")
+        same_key = lambda rows, keys: [rows[k].eqNullSafe(keys[k]) for k in REVERSAL_KEY]
+        reversals = ev.where(F.col("txn_type") == V.REVERSAL).select(*REVERSAL_KEY).distinct()
+        found = _written(reversals.join(touched, same_key(reversals, touched), "left_semi"), "reversed")
+        scoped = ev.join(found, same_key(ev, found), "left_semi")
         pairs = V.reversed_pairs(scoped).select("txn_id", "reversal_txn_id", *REVERSAL_KEY)
         KeyedTable(changed.sparkSession, table, ["txn_id", "reversal_txn_id"]).replace_keys(
             pairs, touched, REVERSAL_KEY, batch_id
